@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,9 +70,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
+    """A fresh, not yet existing folder path under the checkpoint root for one run of a job.
+
+    The folder is not created here: Spark's writers create it, and a job that must
+    not overwrite anything can still insist that it does not exist.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
