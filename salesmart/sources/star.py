@@ -19,6 +19,24 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(path, name))
 
 
+# Tables that grow with the data; worth spreading when they arrive in few splits.
+FACT_TABLES = ("fact_sales_monthly", "fact_forecast_monthly", "fact_post_invoice_deductions", "sales_adjustments")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits a file only at row-group boundaries, so a small table written
+    as one row group is read by a single task and every operator above it runs
+    on one core.  Such an input is redistributed once; a large table, read in
+    many splits, is returned untouched and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class Star:
     """The star's tables, read on first use.
@@ -38,7 +56,8 @@ class Star:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.path, name)
+            df = read_table(self.spark, self.path, name)
+            self._cache[name] = spread(df) if name in FACT_TABLES else df
         return self._cache[name]
 
     @property
