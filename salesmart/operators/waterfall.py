@@ -30,12 +30,17 @@ from salesmart.functions.money import (
     gross_total,
     less_rate,
 )
-from salesmart.sources.star import Star
+from salesmart.sources.star import Star, spread
 
 
 def sales_with_year(star: Star, fiscal_year: int | None = None) -> DataFrame:
-    """Raw sales rows plus their fiscal year, optionally limited to one year."""
-    sales = star.sales
+    """Raw sales rows plus their fiscal year, optionally limited to one year.
+
+    The rows are spread over all cores first when the scan arrives in fewer
+    splits than that, since every row then carries several exact-decimal
+    multiplications.
+    """
+    sales = spread(star.sales)
     if fiscal_year is not None:
         sales = sales.where(in_fiscal_year("date", fiscal_year))
     return sales.withColumn("fiscal_year", fiscal_year_of("date"))
