@@ -60,7 +60,7 @@ def _pre_invoice(star: Star, fiscal_year: int | None) -> DataFrame:
     return pre
 
 
-def _post_invoice(star: Star, fiscal_year: int | None) -> DataFrame:
+def _post_invoice(star: Star, fiscal_year: int | None, keep_rates: bool = False) -> DataFrame:
     post = star.post_invoice
     if fiscal_year is not None:
         post = post.where(in_fiscal_year("date", fiscal_year))
@@ -71,6 +71,7 @@ def _post_invoice(star: Star, fiscal_year: int | None) -> DataFrame:
         (F.col("discounts_pct") + F.col("other_deductions_pct"))
         .cast(POST_RATE)
         .alias("post_invoice_discount"),
+        *(["discounts_pct", "other_deductions_pct"] if keep_rates else []),
     )
 
 
@@ -162,10 +163,16 @@ def net_invoice_sales(star: Star, fiscal_year: int | None = None, **extra) -> Da
     )
 
 
-def post_invoice_view(star: Star, fiscal_year: int | None = None, **extra) -> DataFrame:
-    """Net invoice sales joined to the month's post-invoice rates of the same cell."""
+def post_invoice_view(
+    star: Star, fiscal_year: int | None = None, keep_rates: bool = False, **extra
+) -> DataFrame:
+    """Net invoice sales joined to the month's post-invoice rates of the same cell.
+
+    With ``keep_rates`` the two post-invoice rates (``discounts_pct`` and
+    ``other_deductions_pct``) are appended to every row as well as their sum.
+    """
     joined = net_invoice_sales(star, fiscal_year, **extra).join(
-        _post_invoice(star, fiscal_year), ["date", "product_code", "customer_code"], "inner"
+        _post_invoice(star, fiscal_year, keep_rates), ["date", "product_code", "customer_code"], "inner"
     )
     return joined.select(
         "date",
@@ -182,6 +189,7 @@ def post_invoice_view(star: Star, fiscal_year: int | None = None, **extra) -> Da
         "post_invoice_discount",
         *extra.get("customer_columns", ()),
         *extra.get("product_columns", ()),
+        *(["discounts_pct", "other_deductions_pct"] if keep_rates else []),
     )
 
 
@@ -189,7 +197,8 @@ def net_sales(star: Star, fiscal_year: int | None = None, **extra) -> DataFrame:
     """Net sales per sale: (1 - post-invoice rate) x net invoice sales, exact.
 
     Keyword arguments ``customer_columns`` / ``product_columns`` append further
-    dimension attributes to every row.
+    dimension attributes to every row; ``keep_rates`` appends the two
+    post-invoice rates.
     """
     return post_invoice_view(star, fiscal_year, **extra).withColumn(
         "net_sales", less_rate("net_invoice_sales", "post_invoice_discount", NET_SALES)

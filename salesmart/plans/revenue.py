@@ -8,7 +8,7 @@ and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.fiscal import fiscal_quarter
@@ -141,6 +141,41 @@ SELECT customer_code, CAST(sum(net_sales) AS DECIMAL(38,10)) AS total_net_sales
 FROM net_sales WHERE fiscal_year = 2021
 GROUP BY customer_code HAVING sum(net_sales) > 100000"""
 
+CUSTOMER_DEDUCTION_BREAKDOWN_SQL = f"""
+WITH {WATERFALL_CTES}, split AS (
+  SELECT n.customer_code, n.fiscal_year, n.gross_price_total, n.net_invoice_sales,
+         n.net_invoice_sales * post.discounts_pct AS discounts,
+         n.net_invoice_sales * post.other_deductions_pct AS other_deductions,
+         CAST(CAST(n.net_invoice_sales AS DECIMAL(38,6))
+              * (1 - CAST(post.discounts_pct + post.other_deductions_pct AS DECIMAL(6,4)))
+              AS DECIMAL(33,10)) AS net_sales
+  FROM net_invoice_sales n
+  JOIN fact_post_invoice_deductions post
+    ON post.date = n.date AND post.product_code = n.product_code
+   AND post.customer_code = n.customer_code
+)
+SELECT customer_code, fiscal_year,
+       CAST(sum(gross_price_total) AS DECIMAL(38,2)) AS gross_sales,
+       CAST(sum(gross_price_total) - sum(net_invoice_sales) AS DECIMAL(38,6)) AS pre_invoice_deductions,
+       CAST(sum(discounts) AS DECIMAL(38,10)) AS post_invoice_discounts,
+       CAST(sum(other_deductions) AS DECIMAL(38,10)) AS other_deductions,
+       CAST(sum(net_sales) AS DECIMAL(38,10)) AS net_sales
+FROM split
+WHERE gross_price_total IS NOT NULL AND net_invoice_sales IS NOT NULL AND net_sales IS NOT NULL
+GROUP BY customer_code, fiscal_year"""
+
+CHANNEL_PLATFORM_MIX_SQL = f"""
+WITH {WATERFALL_CTES}, mix AS (
+  SELECT n.market, n.fiscal_year, c.platform, c.channel,
+         CAST(sum(n.net_sales) AS DECIMAL(38,10)) AS net_sales
+  FROM net_sales n JOIN dim_customer c ON c.customer_code = n.customer_code
+  GROUP BY 1, 2, 3, 4
+)
+SELECT market, fiscal_year, platform, channel, net_sales,
+       CAST(net_sales AS DOUBLE) * 100.0
+         / NULLIF(CAST(sum(net_sales) OVER (PARTITION BY market, fiscal_year) AS DOUBLE), 0) AS share_pct
+FROM mix"""
+
 
 # --- Queries -----------------------------------------------------------------
 
@@ -279,3 +314,55 @@ def customers_over_net_sales(
         .agg(F.sum("net_sales").cast("decimal(38,10)").alias("total_net_sales"))
     )
     return totals.where(F.col("total_net_sales") > F.lit(threshold))
+
+
+def customer_deduction_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    """Per customer code and fiscal year, gross sales down to net sales with each deduction apart.
+
+    Columns: customer_code, fiscal_year, gross_sales, pre_invoice_deductions,
+    post_invoice_discounts, other_deductions, net_sales.  The three deductions add
+    up exactly to gross less net: each post-invoice part is the net invoice amount
+    times its own rate.  Sales without a complete waterfall are left out.
+    """
+    rows = waterfall.net_sales(Star.read(spark, path), keep_rates=True).where(
+        F.col("gross_price_total").isNotNull()
+        & F.col("net_invoice_sales").isNotNull()
+        & F.col("net_sales").isNotNull()
+    )
+    totals = rows.groupBy("customer_code", "fiscal_year").agg(
+        F.sum("gross_price_total").cast("decimal(38,2)").alias("gross_sales"),
+        F.sum("net_invoice_sales").cast("decimal(38,6)").alias("_net_invoice"),
+        F.sum(F.col("net_invoice_sales") * F.col("discounts_pct"))
+        .cast("decimal(38,10)")
+        .alias("post_invoice_discounts"),
+        F.sum(F.col("net_invoice_sales") * F.col("other_deductions_pct"))
+        .cast("decimal(38,10)")
+        .alias("other_deductions"),
+        F.sum("net_sales").cast("decimal(38,10)").alias("net_sales"),
+    )
+    return totals.select(
+        "customer_code",
+        "fiscal_year",
+        "gross_sales",
+        (F.col("gross_sales").cast("decimal(37,6)") - F.col("_net_invoice").cast("decimal(37,6)"))
+        .cast("decimal(38,6)")
+        .alias("pre_invoice_deductions"),
+        "post_invoice_discounts",
+        "other_deductions",
+        "net_sales",
+    )
+
+
+def channel_platform_mix(spark: SparkSession, path: str) -> DataFrame:
+    """Net sales per market, fiscal year, platform and channel, with its share of the market's year.
+
+    Columns: market, fiscal_year, platform, channel (null where the customer has
+    none), net_sales, share_pct (null when the market's year nets to zero).  The
+    share's window runs over the aggregated rows, a handful per market and year.
+    """
+    rows = waterfall.net_sales(Star.read(spark, path), customer_columns=("platform", "channel"))
+    mix = rows.groupBy("market", "fiscal_year", "platform", "channel").agg(
+        F.sum("net_sales").cast("decimal(38,10)").alias("net_sales")
+    )
+    market_year = Window.partitionBy("market", "fiscal_year")
+    return mix.withColumn("share_pct", percent_of(F.col("net_sales"), F.sum("net_sales").over(market_year)))

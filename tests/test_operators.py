@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -21,7 +22,7 @@ from salesmart.functions.fiscal import (
 from salesmart.functions.money import in_millions
 from salesmart.operators.cells import apply_changes, latest_per_cell
 from salesmart.operators.running import global_running_sum
-from salesmart.plans import approx, forecast
+from salesmart.plans import approx, forecast, revenue
 from salesmart.plans.tables import append_batch, read_appended
 from salesmart.sources.schema import FACT_SALES_MONTHLY
 from salesmart.sources.star import Star
@@ -260,3 +261,20 @@ def test_materialize_refuses_to_overwrite(spark, scratch, small_star):
     materialize_actuals_forecast(spark, small_star, out=out)
     with pytest.raises(Exception, match="already exists"):
         materialize_actuals_forecast(spark, small_star, out=out)
+
+
+def test_deduction_breakdown_adds_up_exactly(spark, small_star):
+    rows = revenue.customer_deduction_breakdown(spark, small_star).collect()
+    assert rows
+    for r in rows:
+        lost = r.pre_invoice_deductions + r.post_invoice_discounts + r.other_deductions
+        assert r.gross_sales - lost == r.net_sales
+
+
+def test_channel_platform_shares_sum_to_hundred(spark, small_star):
+    shares = defaultdict(float)
+    for r in revenue.channel_platform_mix(spark, small_star).collect():
+        if r.share_pct is not None:
+            shares[(r.market, r.fiscal_year)] += r.share_pct
+    assert shares
+    assert all(abs(total - 100.0) < 1e-6 for total in shares.values())

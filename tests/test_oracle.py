@@ -41,6 +41,11 @@ CASES = {
         revenue.EFFECTIVE_DEDUCTION_BY_CUSTOMER_SQL,
     ),
     "customers_over_net_sales": (revenue.customers_over_net_sales, revenue.CUSTOMERS_OVER_NET_SALES_2021_SQL),
+    "customer_deduction_breakdown": (
+        revenue.customer_deduction_breakdown,
+        revenue.CUSTOMER_DEDUCTION_BREAKDOWN_SQL,
+    ),
+    "channel_platform_mix": (revenue.channel_platform_mix, revenue.CHANNEL_PLATFORM_MIX_SQL),
     "top_markets": (rankings.top_markets, rankings.TOP_MARKETS_2021_SQL),
     "top_customers": (rankings.top_customers, rankings.TOP_CUSTOMERS_INDIA_2021_SQL),
     "top_products": (rankings.top_products, rankings.TOP_PRODUCTS_2021_SQL),
