@@ -23,14 +23,10 @@ def write_table(
 
     ``mode`` is a DataFrameWriter save mode ('overwrite', 'append',
     'errorifexists').  With ``dynamic_partitions`` an overwrite replaces only the
-    partitions present in ``df``.  A partitioned write is rebalanced on its
-    partition columns first.
+    partitions present in ``df``.  A partitioned write is not shuffled on its
+    partition columns first: each task writes its own rows of every partition it
+    holds, which costs no extra shuffle of the whole table.
     """
-    if partition_by:
-        # Rows of a partition are brought together before writing, and adaptive
-        # execution splits a large partition into advisory-sized parts, so each
-        # folder holds a few files of a useful size instead of one per task.
-        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,7 +1,7 @@
 """Applying the sales change feed continuously.
 
 The sales table is kept as per-cell *winning events* (time, kind, adjustment
-id, operation, quantity), tombstones included, partitioned by fiscal year and month.  It
+id, operation, quantity), tombstones included, partitioned by fiscal year.  It
 starts from the latest loaded row of every cell.  Each micro-batch of changes is
 reduced to its winning event per cell and merged by taking the maximum event:
 the same rule as the batch merge, so out-of-order changes, changes delivered
@@ -20,7 +20,12 @@ from salesmart.functions.fiscal import fiscal_year as fiscal_year_of
 from salesmart.operators.cells import base_state, cell_events, winning_events
 from salesmart.sources.schema import CELL, SALES_ADJUSTMENTS
 from salesmart.sources.tables import write_table
-from salesmart.streaming.upsert import PARTITIONS, merge_into_partitions
+from salesmart.streaming.upsert import merge_into_partitions
+
+# The state keeps raw sale dates (not always the first of a month), and changes
+# arrive up to thirteen months late, so a batch touches a year or two of months
+# either way: the state is partitioned by fiscal year alone.
+STATE_PARTITIONS = ["fiscal_year"]
 
 EVENT_STATE = T.StructType(
     [
@@ -59,13 +64,13 @@ def _winners_of_state(rows: DataFrame) -> DataFrame:
 def initialize_state(sales: DataFrame, table: str) -> None:
     """Write the starting state: the latest loaded row of every cell, as base events."""
     events = cell_events(base_state(sales), None)
-    write_table(_flatten(winning_events(events)), table, partition_by=PARTITIONS)
+    write_table(_flatten(winning_events(events)), table, partition_by=STATE_PARTITIONS)
 
 
 def apply_batch(batch: DataFrame, table: str) -> None:
     """Merge one micro-batch of changes into the state table."""
     updates = _flatten(winning_events(cell_events(None, batch)))
-    merge_into_partitions(updates, table, EVENT_STATE, _winners_of_state)
+    merge_into_partitions(updates, table, EVENT_STATE, _winners_of_state, STATE_PARTITIONS)
 
 
 def start_adjustment_stream(
