@@ -19,6 +19,7 @@ from salesmart.operators.alignment import (
     error_measures,
     key_losing_union,
 )
+from salesmart.functions.money import less_rate
 from salesmart.session import checkpoint_root
 from salesmart.sources.star import Star
 
@@ -153,6 +154,28 @@ FROM cells x JOIN dim_customer c ON c.customer_code = x.customer_code
 GROUP BY 1, 2"""
 
 
+FORECAST_VALUE_AT_RISK_SQL = f"""
+WITH {ALIGNED_CTE}, priced AS (
+  SELECT c.market, a.fiscal_year, a.forecast_quantity - a.sold_quantity AS err,
+         CAST(g.gross_price * (1 - pre.pre_invoice_discount_pct) AS DECIMAL(22,8)) AS unit_value
+  FROM actuals_forecast_aligned a
+  JOIN dim_customer c ON c.customer_code = a.customer_code
+  LEFT JOIN fact_gross_price g ON g.product_code = a.product_code AND g.fiscal_year = a.fiscal_year
+  LEFT JOIN fact_pre_invoice_deductions pre
+    ON pre.customer_code = a.customer_code AND pre.fiscal_year = a.fiscal_year
+  WHERE a.sold_quantity IS NOT NULL AND a.forecast_quantity IS NOT NULL
+)
+SELECT market, fiscal_year,
+       CAST(coalesce(sum(greatest(err, 0)), 0) AS BIGINT) AS over_forecast_units,
+       CAST(coalesce(sum(greatest(-err, 0)), 0) AS BIGINT) AS under_forecast_units,
+       CAST(coalesce(sum(CAST(greatest(err, 0) AS DECIMAL(15,0)) * unit_value), 0) AS DECIMAL(38,8))
+         AS over_forecast_value,
+       CAST(coalesce(sum(CAST(greatest(-err, 0) AS DECIMAL(15,0)) * unit_value), 0) AS DECIMAL(38,8))
+         AS under_forecast_value,
+       CAST(coalesce(sum(abs(err)) FILTER (WHERE unit_value IS NULL), 0) AS BIGINT) AS unpriced_error_units
+FROM priced GROUP BY 1, 2"""
+
+
 def actuals_forecast_aligned(spark: SparkSession, path: str) -> DataFrame:
     """Actuals and forecasts per sales cell, keeping every key; a missing side is zero."""
     star = Star.read(spark, path)
@@ -289,3 +312,50 @@ def forecast_coverage_gaps(spark: SparkSession, path: str) -> DataFrame:
         .cast("bigint")
         .alias("unsold_units"),
     )
+
+
+def forecast_value_at_risk(spark: SparkSession, path: str) -> DataFrame:
+    """Money tied up in forecast error per market and fiscal year.
+
+    Over the aligned pairing, each cell's error (forecast less actual, where both
+    are known) is split into over-forecast units (stock built for no sale) and
+    under-forecast units (demand not planned for), each priced at the cell's net
+    invoice unit value: the product's gross price for the fiscal year less the
+    customer's pre-invoice discount.  Both exist for a forecast without a sale,
+    unlike post-invoice rates.  Error in cells with no price or no discount rate
+    is reported as ``unpriced_error_units`` instead of being valued at zero.
+
+    Columns: market, fiscal_year, over_forecast_units, under_forecast_units,
+    over_forecast_value, under_forecast_value (exact, decimal(38,8)),
+    unpriced_error_units.
+    """
+    star = Star.read(spark, path)
+    prices = star.gross_prices.select("product_code", "fiscal_year", "gross_price")
+    rates = star.pre_invoice.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
+    cells = (
+        aligned(star.sales, star.forecasts)
+        .where(F.col("sold_quantity").isNotNull() & F.col("forecast_quantity").isNotNull())
+        .join(star.customers.select("customer_code", "market"), "customer_code", "inner")
+        .join(prices, ["product_code", "fiscal_year"], "left")
+        .join(rates, ["customer_code", "fiscal_year"], "left")
+    )
+    err = F.col("forecast_quantity") - F.col("sold_quantity")
+    over = F.greatest(err, F.lit(0))
+    under = F.greatest(-err, F.lit(0))
+    # price x (1 - rate) is exact at scale 8; units as decimal(15,0) keep the
+    # product within 38 digits, so no scale is dropped.
+    unit_value = less_rate("gross_price", "pre_invoice_discount_pct", "decimal(22,8)")
+
+    def valued(units):
+        return F.coalesce(F.sum(units.cast("decimal(15,0)") * unit_value), F.lit(0)).cast("decimal(38,8)")
+
+    def total(units):
+        return F.coalesce(F.sum(units), F.lit(0)).cast("bigint")
+
+    return cells.groupBy("market", "fiscal_year").agg(
+        total(over).alias("over_forecast_units"),
+        total(under).alias("under_forecast_units"),
+        valued(over).alias("over_forecast_value"),
+        valued(under).alias("under_forecast_value"),
+        total(F.when(unit_value.isNull(), F.abs(err))).alias("unpriced_error_units"),
+    )

@@ -89,6 +89,7 @@ CASES = {
     ),
     "forecast_bias_by_month": (forecast.forecast_bias_by_month, forecast.FORECAST_BIAS_BY_MONTH_SQL),
     "forecast_coverage_gaps": (forecast.forecast_coverage_gaps, forecast.FORECAST_COVERAGE_GAPS_SQL),
+    "forecast_value_at_risk": (forecast.forecast_value_at_risk, forecast.FORECAST_VALUE_AT_RISK_SQL),
     "reference_integrity_check": (quality.reference_integrity_check, quality.REFERENCE_INTEGRITY_CHECK_SQL),
     "dropped_sales_audit": (quality.dropped_sales_audit, quality.DROPPED_SALES_AUDIT_SQL),
     "late_arrivals_by_year": (quality.late_arrivals_by_year, quality.LATE_ARRIVALS_BY_YEAR_SQL),
