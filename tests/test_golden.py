@@ -177,3 +177,25 @@ def test_listings_are_sorted(spark, small_star):
     nulls = [e for e in errs if e is None]
     assert errs[: len(nulls)] == nulls
     assert errs[len(nulls):] == sorted(errs[len(nulls):])
+
+
+def test_forecast_value_at_risk(spark, star):
+    got = {
+        (r["market"], r["fiscal_year"]): (
+            r["over_forecast_units"],
+            r["under_forecast_units"],
+            r["over_forecast_value"],
+            r["under_forecast_value"],
+            r["unpriced_error_units"],
+        )
+        for r in forecast.forecast_value_at_risk(spark, star).collect()
+    }
+    # Unit values: P1 fiscal 2020 10 x 0.9 = 9; P1 fiscal 2021 10.005 x 0.9 = 9.0045;
+    # P2 fiscal 2021 20 x 0.8 = 16 for customer 2 and 20 x 1 = 20 for customer 3.
+    # Customer 4 has no 2021 discount rate and P3 no price: their error is unpriced.
+    assert got == {
+        ("India", 2020): (0, 10, Decimal("0"), Decimal("90"), 0),
+        ("India", 2021): (2 + 7, 4 + 12, Decimal("18.009") + Decimal("63.0315"), Decimal("80"), 12),
+        ("Japan", 2021): (7, 1, Decimal("112"), Decimal("16"), 0),
+        ("France", 2021): (0, 2, Decimal("0"), Decimal("0"), 2),
+    }
