@@ -199,3 +199,23 @@ def test_forecast_value_at_risk(spark, star):
         ("Japan", 2021): (7, 1, Decimal("112"), Decimal("16"), 0),
         ("France", 2021): (0, 2, Decimal("0"), Decimal("0"), 2),
     }
+
+
+def test_customer_deduction_breakdown(spark, star):
+    got = {
+        (r["customer_code"], r["fiscal_year"]): (
+            r["gross_sales"],
+            r["pre_invoice_deductions"],
+            r["post_invoice_discounts"],
+            r["other_deductions"],
+            r["net_sales"],
+        )
+        for r in revenue.customer_deduction_breakdown(spark, star).collect()
+    }
+    # Only the three sales with every lookup survive; net invoice is gross x (1 - pre),
+    # and each post-invoice part is net invoice x its own rate.
+    assert got == {
+        (1, 2020): (Decimal("100"), Decimal("10"), Decimal("18"), Decimal("4.5"), Decimal("67.5")),
+        (1, 2021): (Decimal("10.01"), Decimal("1.001"), Decimal("1.8018"), Decimal("0.45045"), Decimal("6.75675")),
+        (2, 2021): (Decimal("100"), Decimal("20"), Decimal("8"), Decimal("0"), Decimal("72")),
+    }
