@@ -137,7 +137,7 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id names their group; rows without an id are kept."""
+    """One row for each group, that whose id names it; rows without an id are kept."""
     kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("kept_id")).distinct()
     named = docs.join(kept, docs[id_col] == kept["kept_id"], "left_semi")
-    return named.unionByName(docs.where(F.col(id_col).isNull()))
+    return named.dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))

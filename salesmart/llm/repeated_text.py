@@ -25,6 +25,7 @@ FILTER_BITS = 1 << 27  # fixed size of the filter for repeated anchors; an exact
 BITMAP_BITS = 1 << 15  # bits in one of Spark's bitmaps
 MOST_STARTS = 128  # windows in one stretch of text
 SORTED_AT_ONCE = 1 << 20  # bytes in one suffix array; names then fit three to a long
+TASK_BYTES = 4 << 20  # of text to sort in one task
 MOST_STRETCHES = 2_000  # of one anchor; more are compared window by window
 
 
@@ -48,12 +49,15 @@ def gram_hashes(raw: np.ndarray) -> np.ndarray:
 
 
 def anchors_of(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of every window, and the hashes of all grams that are some window's anchor."""
+    """The anchor of every window, and the hash of every gram."""
     grams = gram_hashes(raw)
-    width = length - GRAM + 1
-    smallest = slide(np.minimum, grams, width)
-    reach = slide(np.maximum, np.pad(smallest, width - 1), width)
-    return smallest, grams[grams == reach]
+    return slide(np.minimum, grams, length - GRAM + 1), grams
+
+
+def anchor_grams(anchors: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The hashes of all grams that are some window's anchor, each as often as it stands in the text."""
+    width = len(grams) - len(anchors) + 1
+    return grams[grams == slide(np.maximum, np.pad(anchors, width - 1), width)]
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
@@ -82,14 +86,15 @@ def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
 
     rest = np.arange(0, size, 3)
     rest = rest[np.argsort(after_one(rest), kind="stable")]
-    first, second = first[np.argsort(ranks[first], kind="stable")], second[np.argsort(ranks[second], kind="stable")]
+    sample = sample[np.argsort(names, kind="stable")]
+    first, second = sample[sample % 3 == 1], sample[sample % 3 == 2]
     before = np.searchsorted(after_one(first), after_one(rest)) + np.searchsorted(after_two(second), after_two(rest))
     place = np.maximum.accumulate(before) + np.arange(len(rest))
     order = np.empty(size, dtype=np.int64)
     others = np.ones(size, dtype=bool)
     others[place] = False
     order[place] = rest
-    order[others] = sample[np.argsort(ranks[sample], kind="stable")]
+    order[others] = sample
     result = np.empty(size, dtype=np.int64)
     result[order] = np.arange(1, size + 1)
     return result
@@ -136,18 +141,21 @@ def _bitmap(anchors: DataFrame) -> np.ndarray:
 
 
 def _stretches(source: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
-    """Rows (id, tie, start, anchor, bytes): text whose windows share an anchor that may repeat."""
+    """Rows (id, tie, start, anchor, bytes, periodic): text whose windows share an anchor that may repeat.
+
+    Only a periodic stretch, which holds its anchor more than once, can repeat itself.
+    """
     shared = source.sparkSession.sparkContext.broadcast(bitmap)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
-            rows, starts, anchors, parts = [], [], [], []
+            rows, starts, anchors, parts, periodic = [], [], [], [], []
             for row, text in enumerate(batch.column(2)):
                 raw = (text.as_py() or "").encode()
                 if len(raw) < length:
                     continue
-                own, _ = anchors_of(np.frombuffer(raw, dtype=np.uint8), length)
+                own, grams = anchors_of(np.frombuffer(raw, dtype=np.uint8), length)
                 opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
                 slots = own[opens].astype(np.int64) & (FILTER_BITS - 1)
                 kept = (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
@@ -157,14 +165,16 @@ def _stretches(source: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
                         rows.append(row)
                         starts.append(at)
                         anchors.append(int(own[first]))
-                        parts.append(raw[at : min(end, at + MOST_STARTS) + length - 1])
+                        last = min(end, at + MOST_STARTS)
+                        parts.append(raw[at : last + length - 1])
+                        periodic.append(np.count_nonzero(grams[at : last + length - GRAM] == own[first]) > 1)
             taken = pa.array(rows, pa.int64())
             columns = [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(starts, pa.int32())]
-            columns += [pa.array(anchors, pa.int64()), pa.array(parts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "tie", "start", "anchor", "bytes"])
+            columns += [pa.array(anchors, pa.int64()), pa.array(parts, pa.binary()), pa.array(periodic, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "tie", "start", "anchor", "bytes", "periodic"])
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(cut, f"id {id_type}, tie bigint, start int, anchor bigint, bytes binary")
+    return source.mapInArrow(cut, f"id {id_type}, tie bigint, start int, anchor bigint, bytes binary, periodic boolean")
 
 
 def _sorted_shares(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -204,7 +214,7 @@ def repeated_spans(docs: DataFrame, length: int, staging: Staging) -> DataFrame:
             for text in batch.column(0):
                 raw = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
                 if len(raw) >= length:
-                    found.append(anchors_of(raw, length)[1])
+                    found.append(anchor_grams(*anchors_of(raw, length)))
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], ["anchor", "n"])
 
@@ -217,16 +227,17 @@ def repeated_spans(docs: DataFrame, length: int, staging: Staging) -> DataFrame:
     # Equal stretches: all but the first repeat earlier text in full.
     place = F.struct("id", "tie", "start")
     kinds = stretches.groupBy("anchor", "one", "two").agg(
-        F.min(F.struct("id", "tie", "start", "bytes")).alias("owner"), F.count("*").alias("n")
+        F.min(F.struct("id", "tie", "start", "bytes", "periodic")).alias("owner"), F.count("*").alias("n")
     )
     kinds = staging.write(kinds.select("anchor", "one", "two", "owner.*", "n"))
-    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1 or anchor is null")
+    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     several = kinds.join(crowds, "anchor")
-    alone = kinds.join(crowds, "anchor", "left_anti").where(F.octet_length("bytes") > length)
+    alone = kinds.join(crowds, "anchor", "left_anti").where("periodic")
 
     columns = ["one", "two", "anchor", "id", "tie", "start", "bytes"]
     dealt = several.where(F.col("kinds") <= MOST_STRETCHES).select(columns).unionByName(alone.select(columns))
-    dealt = dealt.repartition("anchor").sortWithinPartitions("anchor")
+    sorted_bytes = kinds.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    dealt = dealt.repartition(1 + sorted_bytes // TASK_BYTES, "anchor").sortWithinPartitions("anchor")
     inner = dealt.mapInPandas(lambda batches: _sorted_shares(batches, length), "one bigint, two bigint, spans array<int>")
 
     # Very common anchors: each window goes its own way, so that no task gets them all.
@@ -253,13 +264,16 @@ def repeated_spans(docs: DataFrame, length: int, staging: Staging) -> DataFrame:
     )
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_text(
+    docs: DataFrame, length: int = 100, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Cuts every byte covered by a string of ``length`` bytes that also starts earlier in ``docs``.
 
     Earlier means in a document with a smaller id, or in the same document further ahead;
     overlaps count, matches never cross documents, and all strings are judged on the texts as
     they come.  The result has every row and column of ``docs`` and adds ``kept`` (the
-    remaining bytes strung together), ``n_bytes``, ``n_removed`` and ``n_spans``.
+    remaining bytes strung together), ``n_bytes``, ``n_removed`` and ``n_spans``.  With
+    ``as_text``, ``kept`` is text, without the parts of characters that a cut went through.
 
     A null text counts as empty.  A null id comes before all others.  Different texts under
     one id are ordered by a hash; a row repeated whole is the same document, so each copy gets
@@ -273,7 +287,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_col: str = "doc_
     cuts = cuts.select(F.col("id").alias("cut_id"), F.col("tie").alias("cut_tie"), F.flatten(F.transform("cuts", lambda c: F.array(c["first"], c["last"]))).alias("cuts"))
     same = F.col(id_col).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_col) == F.col("cut_tie"))
     joined = docs.join(cuts, same, "left").drop("cut_id", "cut_tie")
-    added = "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+    added = f"kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint"
     fields = [f for f in docs.schema if f.name not in ("kept", "n_bytes", "n_removed", "n_spans")]
     names = [f.name for f in fields]
 
@@ -295,7 +309,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 100, id_col: str = "doc_
                 totals.append(len(raw))
                 removed.append(len(raw) - len(kept[-1]))
                 counts.append(n)
-            columns = [batch.column(name) for name in names] + [pa.array(kept, pa.binary()), *(pa.array(v, pa.int64()) for v in (totals, removed, counts))]
+            rest = pa.array([part.decode(errors="ignore") for part in kept]) if as_text else pa.array(kept, pa.binary())
+            columns = [batch.column(name) for name in names] + [rest, *(pa.array(v, pa.int64()) for v in (totals, removed, counts))]
             yield pa.RecordBatch.from_arrays(columns, [*names, "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
