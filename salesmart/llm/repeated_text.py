@@ -129,17 +129,34 @@ def runs(starts: np.ndarray) -> np.ndarray:
     return np.column_stack([starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]])
 
 
-def _bitmap(anchors: DataFrame) -> np.ndarray:
-    """The filter of repeated anchors, built from bitmaps that Spark aggregates."""
-    number = F.pmod("anchor", F.lit(FILTER_BITS)) + 1
-    maps = anchors.groupBy(F.bitmap_bucket_number(number).alias("bucket"))
-    maps = maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+def _bitmap(keys: DataFrame, staging: Staging) -> np.ndarray:
+    """A filter of the rows' non-negative ``key``, built from bitmaps that Spark aggregates."""
+    number = F.pmod("key", F.lit(FILTER_BITS)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(number).alias("bucket"))
+    maps = staging.write(maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")))
     table = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
     for row in maps.toLocalIterator():
         table[row["bucket"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
+    staging.drop(maps)
     return table.ravel()
 
 
+def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys & (FILTER_BITS - 1)
+    return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def _prefiltered(rows: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The rows whose ``key`` may be in the filter, so that a join needn't shuffle the others."""
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column("key").to_numpy())))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def _stretches(source: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
     """Rows (id, tie, start, anchor, bytes, periodic): text whose windows share an anchor that may repeat.
 
@@ -157,8 +174,7 @@ def _stretches(source: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
                     continue
                 own, grams = anchors_of(np.frombuffer(raw, dtype=np.uint8), length)
                 opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                slots = own[opens].astype(np.int64) & (FILTER_BITS - 1)
-                kept = (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+                kept = may_hold(bits, own[opens].astype(np.int64))
                 ends = np.append(opens[1:], len(own))
                 for first, end in zip(opens[kept].tolist(), ends[kept].tolist(), strict=True):
                     for at in range(first, end, MOST_STARTS):
@@ -219,29 +235,35 @@ def repeated_spans(docs: DataFrame, length: int, staging: Staging) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], ["anchor", "n"])
 
     anchors = docs.select("text").mapInArrow(select, "anchor bigint, n bigint")
-    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    marked = _stretches(docs, _bitmap(repeated), length)
-    named = marked.withColumns({"one": F.xxhash64("bytes"), "two": F.xxhash64("bytes", F.lit(1))})
+    repeated = anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select(F.col("anchor").alias("key"))
+    marked = _stretches(docs, _bitmap(repeated, staging), length)
+    named = marked.withColumns(
+        {"one": F.xxhash64("bytes"), "two": F.xxhash64("bytes", F.lit(1)), "windows": F.octet_length("bytes") - length + 1}
+    )
     stretches = staging.write(named)
 
-    # Equal stretches: all but the first repeat earlier text in full.
-    place = F.struct("id", "tie", "start")
+    # Of equal stretches all but the first repeat earlier text in full, so only first ones are sorted.
+    place = ["id", "tie", "start"]
     kinds = stretches.groupBy("anchor", "one", "two").agg(
-        F.min(F.struct("id", "tie", "start", "bytes", "periodic")).alias("owner"), F.count("*").alias("n")
+        F.min(F.struct(*place)).alias("owner"), F.count("*").alias("n"), F.max("periodic").alias("periodic")
     )
-    kinds = staging.write(kinds.select("anchor", "one", "two", "owner.*", "n"))
-    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    several = kinds.join(crowds, "anchor")
-    alone = kinds.join(crowds, "anchor", "left_anti").where("periodic")
-
-    columns = ["one", "two", "anchor", "id", "tie", "start", "bytes"]
-    dealt = several.where(F.col("kinds") <= MOST_STRETCHES).select(columns).unionByName(alone.select(columns))
-    sorted_bytes = kinds.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    kinds = staging.write(kinds)
+    crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("periodic").alias("any_periodic"))
+    firsts = kinds.join(crowds.where("kinds > 1 or any_periodic"), "anchor").select("one", "two", "owner.*", "kinds")
+    keys = ["one", "two", "tie", "start"]
+    firsts = firsts.withColumnRenamed("id", "owner_id")
+    key = F.xxhash64(*keys).bitwiseAND(F.lit((1 << 63) - 1)).alias("key")
+    candidates = _prefiltered(stretches.select(key, "anchor", *keys, "id", "bytes"), _bitmap(firsts.select(key), staging))
+    texts = candidates.drop("key").join(firsts, keys).where(F.col("id").eqNullSafe(F.col("owner_id")))
+    texts = staging.write(texts.drop("owner_id").dropDuplicates(["one", "two"]))
+
+    sorted_bytes = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    dealt = texts.where(F.col("kinds") <= MOST_STRETCHES).select("one", "two", "anchor", "id", "tie", "start", "bytes")
     dealt = dealt.repartition(1 + sorted_bytes // TASK_BYTES, "anchor").sortWithinPartitions("anchor")
     inner = dealt.mapInPandas(lambda batches: _sorted_shares(batches, length), "one bigint, two bigint, spans array<int>")
 
     # Very common anchors: each window goes its own way, so that no task gets them all.
-    crowded = several.where(F.col("kinds") > MOST_STRETCHES)
+    crowded = texts.where(F.col("kinds") > MOST_STRETCHES)
     offsets = F.sequence(F.lit(0), F.octet_length("bytes") - length)
     windows = crowded.select("one", "two", "id", "tie", "start", "bytes", F.explode(offsets).alias("at"))
     windows = windows.select("one", "two", F.struct("id", "tie", (F.col("start") + F.col("at")).alias("start")).alias("place"), "at", F.substring("bytes", F.col("at") + 1, F.lit(length)).alias("window"))
@@ -251,17 +273,19 @@ def repeated_spans(docs: DataFrame, length: int, staging: Staging) -> DataFrame:
     later = later.groupBy("one", "two").agg(F.flatten(F.collect_list(F.array("at", "at"))).alias("spans"))
 
     inside = inner.unionByName(later)
-    owners = kinds.select("one", "two", place.alias("owner"), "n").join(inside, ["one", "two"], "left")
+    owners = kinds.select("one", "two", "owner", "n").join(inside, ["one", "two"], "left")
     owners = owners.where("n > 1 or spans is not null").drop("n")
-    all_starts = F.array(F.lit(0), F.octet_length("bytes") - length)
-    spans = stretches.join(owners, ["one", "two"]).select(
-        "id", "tie", "start", F.when(~place.eqNullSafe(F.col("owner")), all_starts).otherwise(F.col("spans")).alias("spans")
-    )
+    whole = F.array(F.lit(0), F.col("windows") - 1)
+    spans = stretches.select("one", "two", *place, "windows").join(owners, ["one", "two"])
+    is_first = F.struct(*place).eqNullSafe(F.col("owner"))
+    spans = spans.select(*place, F.when(is_first, F.col("spans")).otherwise(whole).alias("spans"))
     pair = F.explode(F.sequence(F.lit(0), F.size("spans") - 2, F.lit(2)))
     spans = spans.where("spans is not null").withColumn("at", pair)
-    return spans.select(
+    found = staging.write(spans.select(
         "id", "tie", (F.col("start") + F.col("spans")[F.col("at")]).alias("first"), (F.col("start") + F.col("spans")[F.col("at") + 1]).alias("last")
-    )
+    ))
+    staging.drop(stretches, kinds, texts)
+    return found
 
 
 def remove_repeated_text(
@@ -282,7 +306,7 @@ def remove_repeated_text(
     staging = Staging(docs.sparkSession, "repeated-text")
     tie = F.xxhash64(text_col).alias("tie")
     source = docs.select(F.col(id_col).alias("id"), tie, F.col(text_col).alias("text"))
-    spans = staging.write(repeated_spans(source, length, staging))
+    spans = repeated_spans(source, length, staging)
     cuts = spans.groupBy("id", "tie").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts"))
     cuts = cuts.select(F.col("id").alias("cut_id"), F.col("tie").alias("cut_tie"), F.flatten(F.transform("cuts", lambda c: F.array(c["first"], c["last"]))).alias("cuts"))
     same = F.col(id_col).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_col) == F.col("cut_tie"))

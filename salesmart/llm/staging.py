@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import new_work_dir
 
+# Removes a finished step's shuffle files at once; nothing reads them, as the step is stored.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Staging:
     """Writes steps of one job as Parquet and removes those no longer needed.
@@ -25,11 +26,13 @@ class Staging:
     def write(self, df: DataFrame, *partition_by: str) -> DataFrame:
         self._count += 1
         path = f"{self.root}/{self._count:03d}"
-        df.write.partitionBy(*partition_by).parquet(path)
-        del df
-        # Shuffle files of finished steps go once nothing refers to them any more.
-        gc.collect()
-        self.spark._jvm.System.gc()
+        conf = self.spark.conf
+        before = conf.get(RELEASE_SHUFFLES, "false")
+        conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+        finally:
+            conf.set(RELEASE_SHUFFLES, before)
         staged = self.spark.read.parquet(path)
         self._paths[id(staged)] = path
         return staged
