@@ -116,6 +116,17 @@ class ClassModels:
         table[rows[:, 0].astype(np.int64)] = rows[:, 1:]
         return table
 
+    def __getstate__(self) -> dict:
+        """Only counters in use travel to the tasks."""
+        used = {name: np.flatnonzero(table.any(axis=1)) for name, table in vars(self).items()}
+        return {name: (slots.astype(np.int32), getattr(self, name)[slots]) for name, slots in used.items()}
+
+    def __setstate__(self, state: dict) -> None:
+        for name, (slots, values) in state.items():
+            table = np.zeros((SLOTS, 3), dtype=np.float32)
+            table[slots] = values
+            setattr(self, name, table)
+
     def log_ratios(self, words: list[bytes]) -> np.ndarray:
         """log P(word | toxic) - log P(word | ordinary) for each word."""
         owner, longest, length = word_grams(words)
