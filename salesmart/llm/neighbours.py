@@ -21,7 +21,7 @@ from salesmart.llm.staging import Staging
 PROJECTIONS = 8
 CELL_ROWS = 64  # points in a leaf of a region's own tree
 SAMPLE_ROWS = 20_000  # that the regions' borders are chosen from; all rows are indexed
-QUERIES_AT_ONCE = 2_000
+ROUNDING = 1e-9  # equal vectors can differ by this much once projected
 
 
 def chi_square_limit(confidence: float, freedom: int = PROJECTIONS) -> float:
@@ -78,11 +78,13 @@ class Region:
 
     def nearest(self, query_id: int, vector: np.ndarray, k: int, limit: float, bound: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the ``k`` nearest other rows that are not beyond ``bound``."""
-        reach = box_distances(projected(vector[None])[0], self.low, self.high)
+        point = projected(vector[None])[0]
+        reach = box_distances(point, self.low, self.high)
+        slack = ROUNDING * (1 + (point**2).sum())
         best_ids, best = np.empty(0, dtype=np.int64), np.empty(0)
         for cell in np.argsort(reach, kind="stable"):
             kth = min(bound, best[k - 1] if len(best) >= k else np.inf)
-            if reach[cell] > limit * kth**2:
+            if reach[cell] > limit * kth**2 + slack:
                 break
             rows = self.cells[cell]
             rows = rows[self.ids[rows] != query_id]
@@ -187,7 +189,7 @@ def nearest_neighbours(
         for i in range(PROJECTIONS)
     )
     bounded = queries.drop("region").join(bounds, "query_id", "left").fillna(float("inf"), ["bound"])
-    reached = bounded.join(F.broadcast(regions), "length").where(gap <= limit * F.pow("bound", 2))
+    reached = bounded.join(F.broadcast(regions), "length").where(gap <= limit * F.pow("bound", 2) + ROUNDING)
     reached = reached.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts").cast("bigint") - 1)))
     nearest = ask(reached.select(*key, "query_id", "vector", "bound"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))

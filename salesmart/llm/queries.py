@@ -101,13 +101,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     full = records.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest")
     )
-    return records.join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        "page_id",
-        F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "payload_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    revisits = records.where("refers_to is not null").join(full.dropDuplicates(["refers_to"]), "refers_to", "left")
+    revisits = revisits.withColumns(
+        {
+            "payload_bytes": F.coalesce("full_bytes", "payload_bytes"),
+            "payload_digest": F.coalesce("full_digest", "payload_digest"),
+        }
     )
+    return records.where("refers_to is null").unionByName(revisits.select(records.columns))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ class Staging:
             df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         finally:
             conf.set(RELEASE_SHUFFLES, before)
-        staged = self.spark.read.parquet(path)
+        staged = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(staged)] = path
         return staged
 
