@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from salesmart.session import checkpoint_root
 
 
 def global_running_sum(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
@@ -19,10 +22,10 @@ def global_running_sum(df: DataFrame, order: list[Column], value: str, out: str)
     ``order`` must be a total order (break ties explicitly) for the result to be
     deterministic.
     """
-    # A fixed partition count: adaptive execution leaves it alone, so both reads of
-    # the (reused) range exchange below see the same partition ids.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    # Both branches below must see the same ranges, whose borders come from a sample, so
+    # the ranged rows are stored once.
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value).over(within))
     # One row per range partition; the window over them is as small as the partition count.
@@ -31,8 +34,16 @@ def global_running_sum(df: DataFrame, order: list[Column], value: str, out: str)
     offsets = part_totals.select(
         "_part", F.coalesce(F.sum("_part_total").over(before), F.lit(0)).alias("_offset")
     )
+    total = local.schema["_local"].dataType
+
+    def exact(column: str) -> Column:
+        """Leaves room for a carry, so that adding two wide decimals keeps all their places."""
+        if not isinstance(total, T.DecimalType):
+            return F.col(column)
+        return F.col(column).cast(T.DecimalType(min(total.precision, 37), total.scale))
+
     return (
         local.join(F.broadcast(offsets), "_part", "inner")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .withColumn(out, exact("_offset") + exact("_local"))
         .drop("_part", "_local", "_offset")
     )

@@ -30,7 +30,7 @@ from salesmart.functions.money import (
     gross_total,
     less_rate,
 )
-from salesmart.sources.star import Star, spread
+from salesmart.sources.star import Star
 
 
 def sales_with_year(star: Star, fiscal_year: int | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def sales_with_year(star: Star, fiscal_year: int | None = None) -> DataFrame:
     splits than that, since every row then carries several exact-decimal
     multiplications.
     """
-    sales = spread(star.sales)
+    sales = star.sales
     if fiscal_year is not None:
         sales = sales.where(in_fiscal_year("date", fiscal_year))
     return sales.withColumn("fiscal_year", fiscal_year_of("date"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fiscal import fiscal_year as fiscal_year_of
 from salesmart.functions.fiscal import month_start
-from salesmart.operators.cells import with_rejection_reason
 from salesmart.sources.star import Star
 
 _FY = "CAST(year(s.date + INTERVAL 4 MONTH) AS INTEGER)"
@@ -25,13 +24,6 @@ CASE WHEN s.sold_quantity IS NULL THEN 'null_quantity'
        THEN 'unknown_customer'
 END"""
 
-QUARANTINE_SALES_ROWS_SQL = f"""
-SELECT * FROM (
-  SELECT s.date, s.product_code, s.customer_code, s.sold_quantity, s.loaded_at,
-         {REJECTION_REASON_SQL} AS reason
-  FROM fact_sales_monthly s)
-WHERE reason IS NOT NULL"""
-
 _ORPHAN_SQL = """
 SELECT '{t}' AS table_name, '{c}' AS code_column, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE NOT EXISTS (
@@ -89,15 +81,6 @@ SELECT fiscal_year, CAST(count(*) AS BIGINT) AS rows,
 FROM r GROUP BY 1"""
 
 
-def quarantine_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Raw sales rows that fail validation, each with the first rule it breaks (not written)."""
-    star = Star.read(spark, path)
-    checked = with_rejection_reason(star.sales, star.products, star.customers)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "date", "product_code", "customer_code", "sold_quantity", "loaded_at", "reason"
-    )
-
-
 def _presence(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     return df.select(*keys).distinct().withColumn(flag, F.lit(True))
 

@@ -19,22 +19,6 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(path, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Parquet splits a file only at row-group boundaries, so a small table written
-    as one row group is read by a single task and every operator above it runs
-    on one core.  Such an input is redistributed once; a large table, read in
-    many splits, is returned untouched and adds no shuffle.  Worth it only ahead
-    of heavy per-row work (the exact-decimal waterfall); a plain aggregation is
-    cheaper left alone, as its partial aggregate shrinks the rows at once.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class Star:
     """The star's tables, read on first use.

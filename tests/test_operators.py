@@ -244,7 +244,9 @@ def test_snapshot_is_frozen(spark, scratch, small_star):
     import pyarrow.parquet as pq
 
     copy = os.path.join(scratch, "star")
-    shutil.copytree(small_star, copy)
+    os.makedirs(copy)
+    for name in os.listdir(small_star):  # contents only: the source may be read-only
+        shutil.copyfile(os.path.join(small_star, name), os.path.join(copy, name))
     snap = forecast.forecast_error_snapshot(spark, copy, view="frozen_errors")
     before = sorted(map(tuple, spark.table("frozen_errors").collect()))
     sales_path = os.path.join(copy, "fact_sales_monthly.parquet")
