@@ -48,6 +48,16 @@ def month_start(date: str | Column) -> Column:
     return F.trunc(_col(date), "month")
 
 
+def month_index(date: str | Column) -> Column:
+    """Months since year 0, so that calendar months can be counted and compared."""
+    return (F.year(_col(date)) * 12 + F.month(_col(date)) - 1).cast("int")
+
+
+def fiscal_year_of_index(index: str | Column) -> Column:
+    """Fiscal year of a month given by :func:`month_index`."""
+    return F.floor((_col(index) + FISCAL_SHIFT_MONTHS) / 12).cast("int")
+
+
 def fiscal_year_bounds(year: int) -> tuple[dt.date, dt.date]:
     """Half-open calendar range ``[start, end)`` of a fiscal year."""
     return dt.date(year - 1, FISCAL_START_MONTH, 1), dt.date(year, FISCAL_START_MONTH, 1)

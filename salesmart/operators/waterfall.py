@@ -34,13 +34,13 @@ from salesmart.sources.star import Star
 
 
 def sales_with_year(star: Star, fiscal_year: int | None = None) -> DataFrame:
-    """Raw sales rows plus their fiscal year, optionally limited to one year.
+    """Sales rows plus their fiscal year, optionally limited to one year.
 
-    The rows are spread over all cores first when the scan arrives in fewer
-    splits than that, since every row then carries several exact-decimal
-    multiplications.
+    Sales stored by fiscal year already carry it, and a filter on it picks folders.
     """
     sales = star.sales
+    if "fiscal_year" in sales.columns:
+        return sales if fiscal_year is None else sales.where(F.col("fiscal_year") == fiscal_year)
     if fiscal_year is not None:
         sales = sales.where(in_fiscal_year("date", fiscal_year))
     return sales.withColumn("fiscal_year", fiscal_year_of("date"))

@@ -36,15 +36,19 @@ def fiscal_calendar(spark: SparkSession, path: str) -> DataFrame:
 
 
 def customer_product_breadth(spark: SparkSession, path: str) -> DataFrame:
-    """Per customer code and fiscal year: distinct products and divisions bought, and units."""
+    """Per customer code and fiscal year: distinct products and divisions bought, and units.
+
+    Sales are summed per product first, so that only those sums meet the product dimension.
+    """
     star = Star.read(spark, path)
     sales = star.sales.where(F.col("sold_quantity") > 0).select(
         "customer_code", "product_code", "sold_quantity", fiscal_year_of("date").alias("fiscal_year")
     )
     divisions = star.products.select("product_code", "division").dropDuplicates(["product_code"])
-    rows = sales.join(divisions, "product_code", "left")
+    bought = sales.groupBy("customer_code", "fiscal_year", "product_code").agg(F.sum("sold_quantity").alias("units"))
+    rows = bought.join(divisions, "product_code", "left")
     return rows.groupBy("customer_code", "fiscal_year").agg(
-        F.count_distinct("product_code").cast("bigint").alias("products"),
+        F.count("product_code").cast("bigint").alias("products"),
         F.count_distinct("division").cast("bigint").alias("divisions"),
-        F.sum("sold_quantity").cast("bigint").alias("units"),
+        F.sum("units").cast("bigint").alias("units"),
     )

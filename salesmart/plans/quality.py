@@ -95,33 +95,29 @@ def reference_integrity_check(spark: SparkSession, path: str) -> DataFrame:
     products = _presence(star.products, ["product_code"], "_p")
     customers = _presence(star.customers, ["customer_code"], "_c")
 
-    def counts(name: str, df: DataFrame, columns: list[str]) -> list[DataFrame]:
+    def counts(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
         flagged = df.select(*columns)
         if "product_code" in columns:
             flagged = flagged.join(products, "product_code", "left")
         if "customer_code" in columns:
             flagged = flagged.join(customers, "customer_code", "left")
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        aggs += [F.count_if(F.col("_p").isNull()).alias("product_code")] if "product_code" in columns else []
-        aggs += [F.count_if(F.col("_c").isNull()).alias("customer_code")] if "customer_code" in columns else []
-        totals = flagged.agg(*aggs)
-        return [
-            totals.select(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("code_column"),
-                F.col("rows").cast("bigint").alias("rows"),
-                F.col(c).cast("bigint").alias("orphan_rows"),
-            )
+        flags = {"product_code": "_p", "customer_code": "_c"}
+        orphans = [
+            F.struct(F.lit(c).alias("code_column"), F.count_if(F.col(flags[c]).isNull()).alias("orphan_rows"))
             for c in columns
         ]
+        totals = flagged.agg(F.count(F.lit(1)).alias("rows"), F.array(*orphans).alias("orphans"))
+        return totals.select(F.lit(name).alias("table_name"), "rows", F.inline("orphans")).select(
+            "table_name", "code_column", "rows", "orphan_rows"
+        )
 
-    parts = (
-        counts("fact_sales_monthly", star.sales, ["product_code", "customer_code"])
-        + counts("fact_forecast_monthly", star.forecasts, ["product_code", "customer_code"])
-        + counts("fact_post_invoice_deductions", star.post_invoice, ["product_code", "customer_code"])
-        + counts("fact_gross_price", star.gross_prices, ["product_code"])
-        + counts("fact_pre_invoice_deductions", star.pre_invoice, ["customer_code"])
-    )
+    parts = [
+        counts("fact_sales_monthly", star.sales, ["product_code", "customer_code"]),
+        counts("fact_forecast_monthly", star.forecasts, ["product_code", "customer_code"]),
+        counts("fact_post_invoice_deductions", star.post_invoice, ["product_code", "customer_code"]),
+        counts("fact_gross_price", star.gross_prices, ["product_code"]),
+        counts("fact_pre_invoice_deductions", star.pre_invoice, ["customer_code"]),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -201,11 +201,9 @@ def load_rate_tables(spark: SparkSession, path: str, out: str | None = None) ->
     out = _dest(spark, out, "rates")
     write_table(star.gross_prices, f"{out}/fact_gross_price")
     write_table(star.pre_invoice, f"{out}/fact_pre_invoice_deductions")
-    written = Star(spark, out)
-    written._cache["fact_gross_price"] = read_written(spark, f"{out}/fact_gross_price", FACT_GROSS_PRICE)
-    written._cache["fact_pre_invoice_deductions"] = read_written(
-        spark, f"{out}/fact_pre_invoice_deductions", FACT_PRE_INVOICE_DEDUCTIONS
-    )
+    prices = read_written(spark, f"{out}/fact_gross_price", FACT_GROSS_PRICE)
+    discounts = read_written(spark, f"{out}/fact_pre_invoice_deductions", FACT_PRE_INVOICE_DEDUCTIONS)
+    written = star.with_table("fact_gross_price", prices).with_table("fact_pre_invoice_deductions", discounts)
     return loaders.rates(written)
 
 

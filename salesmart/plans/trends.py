@@ -99,12 +99,8 @@ def yoy_net_sales_growth_by_market(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("market", "fiscal_year")
         .agg(F.sum("net_sales").cast("decimal(38,10)").alias("net_sales"))
     )
-    previous = totals.select(
-        "market",
-        (F.col("fiscal_year") + 1).alias("fiscal_year"),
-        F.col("net_sales").alias("prev_net_sales"),
-    )
-    joined = totals.join(previous, ["market", "fiscal_year"], "left")
+    year_before = Window.partitionBy("market").orderBy("fiscal_year").rangeBetween(-1, -1)
+    joined = totals.withColumn("prev_net_sales", F.max("net_sales").over(year_before))
     diff = F.col("net_sales").cast("decimal(37,10)") - F.col("prev_net_sales").cast("decimal(37,10)")
     return joined.select(
         "market",
@@ -144,27 +140,23 @@ def rolling_quantity_3m(spark: SparkSession, path: str) -> DataFrame:
 def new_and_lost_customers(spark: SparkSession, path: str) -> DataFrame:
     """Per fiscal year, customer codes that started or stopped buying versus the previous year."""
     sales = Star.read(spark, path).sales
-    active = (
+    buyers = (
         sales.where(F.col("sold_quantity") > 0)
-        .select("customer_code", fiscal_year_of("date").alias("fiscal_year"))
-        .distinct()
-    )
-    years = active.select("fiscal_year").distinct()
-    first_year = active.select(F.min("fiscal_year")).scalar()
-    shifted = active.select("customer_code", (F.col("fiscal_year") + 1).alias("fiscal_year"))
-    new = (
-        active.where(F.col("fiscal_year") > first_year)
-        .join(shifted, ["customer_code", "fiscal_year"], "left_anti")
-        .withColumn("status", F.lit("new"))
+        .groupBy("customer_code")
+        .agg(F.collect_set(fiscal_year_of("date")).alias("years"))
     )
-    lost = (
-        shifted.join(years, "fiscal_year", "left_semi")
-        .join(active, ["customer_code", "fiscal_year"], "left_anti")
-        .withColumn("status", F.lit("lost"))
+    # The years of all customers; its plan shares the shuffle above, so the sales are read once.
+    all_years = buyers.select(F.array_distinct(F.flatten(F.collect_set("years")))).scalar()
+    following = F.transform("years", lambda year: year + 1)
+    changes = F.concat(
+        F.transform(F.array_except("years", following), lambda year: F.struct(year.alias("fiscal_year"), F.lit("new").alias("status"))),
+        F.transform(F.array_except(following, "years"), lambda year: F.struct(year.alias("fiscal_year"), F.lit("lost").alias("status"))),
     )
-    return new.unionByName(lost).select(
-        F.col("fiscal_year").cast("int").alias("fiscal_year"), "customer_code", "status"
+    # Nobody is new in the first year, and nobody is lost in a year without any sales.
+    reported = F.when(F.col("status") == "new", F.col("fiscal_year") != F.array_min(all_years)).otherwise(
+        F.array_contains(all_years, F.col("fiscal_year"))
     )
+    return buyers.select("customer_code", F.inline(changes)).where(reported).select("fiscal_year", "customer_code", "status")
 
 
 def price_change_by_product(spark: SparkSession, path: str) -> DataFrame:

@@ -89,6 +89,25 @@ SALES_ADJUSTMENTS = T.StructType(
     ]
 )
 
+FACT_FORECAST_VERSIONS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("product_code", T.StringType()),
+        T.StructField("customer_code", T.LongType()),
+        T.StructField("created_on", T.DateType()),
+        T.StructField("forecast_quantity", T.IntegerType()),
+    ]
+)
+
+FACT_PRODUCT_COST = T.StructType(
+    [
+        T.StructField("product_code", T.StringType()),
+        T.StructField("fiscal_year", T.IntegerType()),
+        T.StructField("manufacturing_cost", T.DecimalType(15, 4)),
+        T.StructField("freight_cost", T.DecimalType(15, 4)),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,
@@ -98,6 +117,8 @@ TABLES: dict[str, T.StructType] = {
     "fact_pre_invoice_deductions": FACT_PRE_INVOICE_DEDUCTIONS,
     "fact_post_invoice_deductions": FACT_POST_INVOICE_DEDUCTIONS,
     "sales_adjustments": SALES_ADJUSTMENTS,
+    "fact_forecast_versions": FACT_FORECAST_VERSIONS,
+    "fact_product_cost": FACT_PRODUCT_COST,
 }
 
 # Columns that identify one sales cell: a product sold to a customer in a month.

@@ -41,6 +41,10 @@ class Star:
             self._cache[name] = read_table(self.spark, self.path, name)
         return self._cache[name]
 
+    def with_table(self, name: str, rows: DataFrame) -> "Star":
+        """The same star with ``rows`` in place of one table, say a stored and partitioned copy."""
+        return Star(self.spark, self.path, {**self._cache, name: rows})
+
     @property
     def customers(self) -> DataFrame:
         return self.table("dim_customer")
@@ -72,3 +76,11 @@ class Star:
     @property
     def adjustments(self) -> DataFrame:
         return self.table("sales_adjustments")
+
+    @property
+    def forecast_versions(self) -> DataFrame:
+        return self.table("fact_forecast_versions")
+
+    @property
+    def product_costs(self) -> DataFrame:
+        return self.table("fact_product_cost")

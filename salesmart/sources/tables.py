@@ -43,6 +43,18 @@ def read_written(
     return df.select(*(columns or schema.fieldNames()))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` has finished: its committer leaves a marker last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def schema_of(df: DataFrame) -> T.StructType:
     """The schema a table is read back with: the frame's own types, all nullable."""
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])

@@ -1,7 +1,7 @@
 """Applying the sales change feed continuously.
 
 The sales table is kept as per-cell *winning events* (time, kind, adjustment
-id, operation, quantity), tombstones included, partitioned by fiscal year.  It
+id, operation, quantity), tombstones included, partitioned by fiscal year and month.  It
 starts from the latest loaded row of every cell.  Each micro-batch of changes is
 reduced to its winning event per cell and merged by taking the maximum event:
 the same rule as the batch merge, so out-of-order changes, changes delivered
@@ -17,15 +17,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.fiscal import fiscal_year as fiscal_year_of
+from salesmart.functions.fiscal import month_start
 from salesmart.operators.cells import base_state, cell_events, winning_events
 from salesmart.sources.schema import CELL, SALES_ADJUSTMENTS
 from salesmart.sources.tables import write_table
 from salesmart.streaming.upsert import merge_into_partitions
 
-# The state keeps raw sale dates (not always the first of a month), and changes
-# arrive up to thirteen months late, so a batch touches a year or two of months
-# either way: the state is partitioned by fiscal year alone.
-STATE_PARTITIONS = ["fiscal_year"]
+# The state keeps raw sale dates (not always the first of a month), so the month has a
+# column of its own; a batch rewrites only the months that its changes are about.
+STATE_PARTITIONS = ["fiscal_year", "month"]
 
 EVENT_STATE = T.StructType(
     [
@@ -38,6 +38,7 @@ EVENT_STATE = T.StructType(
         T.StructField("op", T.StringType()),
         T.StructField("q", T.IntegerType()),
         T.StructField("fiscal_year", T.IntegerType()),
+        T.StructField("month", T.DateType()),
     ]
 )
 
@@ -51,6 +52,7 @@ def _flatten(winners: DataFrame) -> DataFrame:
         F.col("event.op").alias("op"),
         F.col("event.q").alias("q"),
         fiscal_year_of("date").alias("fiscal_year"),
+        month_start("date").alias("month"),
     )
 
 
@@ -67,10 +69,10 @@ def initialize_state(sales: DataFrame, table: str) -> None:
     write_table(_flatten(winning_events(events)), table, partition_by=STATE_PARTITIONS)
 
 
-def apply_batch(batch: DataFrame, table: str) -> None:
+def apply_batch(batch: DataFrame, table: str, pending: str) -> None:
     """Merge one micro-batch of changes into the state table."""
     updates = _flatten(winning_events(cell_events(None, batch)))
-    merge_into_partitions(updates, table, EVENT_STATE, _winners_of_state, STATE_PARTITIONS)
+    merge_into_partitions(updates, table, pending, EVENT_STATE, _winners_of_state, STATE_PARTITIONS)
 
 
 def start_adjustment_stream(
@@ -87,7 +89,7 @@ def start_adjustment_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
-    writer = stream.writeStream.foreachBatch(lambda df, _: apply_batch(df, table)).option(
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: apply_batch(df, table, f"{checkpoint}/pending/{batch_id}")).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -77,6 +77,23 @@ ARROW = {
             ("changed_at", pa.timestamp("us", tz="UTC")),
         ]
     ),
+    "fact_forecast_versions": pa.schema(
+        [
+            ("date", pa.date32()),
+            ("product_code", pa.string()),
+            ("customer_code", pa.int64()),
+            ("created_on", pa.date32()),
+            ("forecast_quantity", pa.int32()),
+        ]
+    ),
+    "fact_product_cost": pa.schema(
+        [
+            ("product_code", pa.string()),
+            ("fiscal_year", pa.int32()),
+            ("manufacturing_cost", pa.decimal128(15, 4)),
+            ("freight_cost", pa.decimal128(15, 4)),
+        ]
+    ),
 }
 
 

@@ -10,11 +10,15 @@ import pytest
 
 from oracle import assert_same_rows
 from salesmart.plans import (
+    buyers,
     calendar,
     customer_sales,
     forecast,
+    margins,
+    planning,
     quality,
     rankings,
+    restatement,
     revenue,
     smoothing,
     tables,
@@ -124,6 +128,19 @@ CASES = {
     "apply_sales_adjustments": (tables.apply_sales_adjustments, tables.APPLY_SALES_ADJUSTMENTS_SQL),
     "fiscal_calendar": (calendar.fiscal_calendar, calendar.FISCAL_CALENDAR_SQL),
     "customer_product_breadth": (calendar.customer_product_breadth, calendar.CUSTOMER_PRODUCT_BREADTH_SQL),
+    "profit_and_loss": (margins.profit_and_loss, margins.PROFIT_AND_LOSS_SQL),
+    "price_volume_bridge": (margins.price_volume_bridge, margins.PRICE_VOLUME_BRIDGE_SQL),
+    "forecast_error_by_horizon": (planning.forecast_error_by_horizon, planning.FORECAST_ERROR_BY_HORIZON_SQL),
+    "forecast_value_added": (planning.forecast_value_added, planning.FORECAST_VALUE_ADDED_SQL),
+    "customer_retention_by_cohort": (
+        buyers.customer_retention_by_cohort,
+        buyers.CUSTOMER_RETENTION_BY_COHORT_SQL,
+    ),
+    "category_cross_sell": (buyers.category_cross_sell, buyers.CATEGORY_CROSS_SELL_SQL),
+    "demand_pattern_classes": (buyers.demand_pattern_classes, buyers.DEMAND_PATTERN_CLASSES_SQL),
+    "corrected_revenue_mart": (restatement.corrected_revenue_mart, restatement.CORRECTED_REVENUE_MART_SQL),
+    "restate_fiscal_year": (restatement.restate_fiscal_year, restatement.RESTATE_FISCAL_YEAR_2021_SQL),
+    "restatement_impact": (restatement.restatement_impact, restatement.RESTATEMENT_IMPACT_SQL),
     "exponential_smoothing_forecast": (
         smoothing.exponential_smoothing_forecast,
         smoothing.EXPONENTIAL_SMOOTHING_FORECAST_SQL,

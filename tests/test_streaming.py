@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators.cells import apply_changes, clean_sales
 from salesmart.sources.schema import FACT_SALES_MONTHLY, SALES_ADJUSTMENTS
+from salesmart.streaming import upsert
 from salesmart.streaming.adjustments import initialize_state, read_current, start_adjustment_stream
 from salesmart.streaming.market_quantity import read_badges, start_market_quantity
-from salesmart.streaming.sales_load import read_loaded, start_sales_load
+from salesmart.streaming.sales_load import load_batch, read_loaded, start_sales_load
 
 UTC = dt.timezone.utc
 
@@ -102,6 +105,30 @@ def test_incremental_load_equals_batch_load_across_restarts(spark, scratch):
     assert os.path.isdir(os.path.join(table, "fiscal_year=2020", "date=2020-06-01"))
 
 
+def test_replayed_batch_restores_partitions_lost_in_a_stop(spark, scratch, monkeypatch):
+    products, customers = _dims(spark)
+    table, quarantine = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    rows = [row for wave in WAVES for file in wave for row in file]
+    batches = [spark.createDataFrame(part, FACT_SALES_MONTHLY) for part in (rows[:8], rows[8:])]
+
+    def load(number):
+        load_batch(batches[number], number, products, customers, table, quarantine, os.path.join(scratch, f"pending{number}"))
+
+    def stopped(*_):
+        # A touched partition is gone, and its new rows are not there yet.
+        shutil.rmtree(os.path.join(table, "fiscal_year=2021", "date=2021-03-01"))
+        raise RuntimeError("stopped")
+
+    load(0)
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "publish", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            load(1)
+    load(1)
+    want, _ = clean_sales(_all_rows(spark), products, customers)
+    assert sorted(read_loaded(spark, table).collect()) == sorted(want.collect())
+
+
 ADJUSTMENTS = [
     [
         (1, d(2021, 3), "A0001", 1, "update", 20, t(2021, 6, 1)),
