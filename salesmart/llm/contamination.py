@@ -1,17 +1,16 @@
-"""Documents that contain test items, found by rare word n-grams and scored by alignment.
+"""Documents that contain test items, found by shared word n-grams and scored by alignment.
 
-Rare n-grams of the items seed possible matches.  Each seeded passage is then aligned with its
-item word by word (Smith-Waterman), so that edited and paraphrased copies count by how much
-of the item they keep.
+Every n-gram of an item seeds possible matches, however common it is.  The seeded passages are
+then aligned with the item word by word (Smith-Waterman), so that edited and paraphrased
+copies count by how much of the item they keep.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,8 @@ from xxhash import xxh64_intdigest
 from salesmart.llm.staging import Staging
 from salesmart.llm.toxicity import words_of
 
-FILTER_BITS = 1 << 24  # a fixed-size filter goes to every task, whatever the number of items
+FILTER_BITS = 1 << 24
+ITEM_BYTES_AT_ONCE = 32_000_000  # text of the items that a task holds; more items take more passes
 WORDS_KEPT = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MISMATCH, GAP = -0.5, -0.5
@@ -33,44 +33,32 @@ class WordHashes(dict):
         self[word] = value = xxh64_intdigest(word)
         return value
 
+    def of(self, text: str | None) -> np.ndarray:
+        """A hash for each of the text's words."""
+        words = words_of(text)
+        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
 
-def gram_hashes(words: list[bytes], hashes: WordHashes, gram_words: int) -> np.ndarray:
+
+def gram_hashes(words: np.ndarray, gram_words: int) -> np.ndarray:
     """A signed 64-bit hash of every ``gram_words`` consecutive words."""
     count = len(words) - gram_words + 1
     if count < 1:
         return np.empty(0, dtype=np.int64)
-    each = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     mixed = np.zeros(count, dtype=np.uint64)
     for at in range(gram_words):
-        mixed = (mixed ^ each[at : at + count]) * MIX
+        mixed = (mixed ^ words[at : at + count]) * MIX
         mixed ^= mixed >> np.uint64(29)
     return mixed.view(np.int64)
 
 
-def gram_filter(grams: DataFrame) -> np.ndarray:
-    """One byte per possible hash remainder, 1 where some row's gram has it."""
-    present = grams.select(F.pmod("gram", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toPandas()
-    table = np.zeros(FILTER_BITS, dtype=np.uint8)
-    table[present["bit"].to_numpy(dtype=np.int64)] = 1
-    return np.packbits(table)
-
-
-def hits(grams: np.ndarray, packed: np.ndarray) -> np.ndarray:
-    bits = grams & (FILTER_BITS - 1)
-    return np.flatnonzero((packed[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1)
-
-
-def align(item: list[bytes], passage: list[bytes]) -> tuple[float, int, int]:
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """The best local alignment's score, 1 for each word in common, and where it lies in the passage."""
-    numbers: dict[bytes, int] = {}
-    left = [numbers.setdefault(w, len(numbers)) for w in item]
-    right = np.array([numbers.setdefault(w, len(numbers)) for w in passage])
     slope = GAP * np.arange(len(passage) + 1)
     row = np.zeros(len(passage) + 1)
     start = np.arange(len(passage) + 1)
     best = (0.0, 0, 0)
-    for word in left:
-        through = np.where(right == word, 1.0, MISMATCH) + row[:-1]
+    for word in item:
+        through = np.where(passage == word, 1.0, MISMATCH) + row[:-1]
         down = row + GAP
         new = np.maximum(0, down)
         origin = np.where(down > 0, start, np.arange(len(new)))
@@ -88,12 +76,69 @@ def align(item: list[bytes], passage: list[bytes]) -> tuple[float, int, int]:
     return best
 
 
+def highest_score(item: np.ndarray, passage: np.ndarray) -> float:
+    """A limit no alignment exceeds: words the item lacks cost, all others count as matched in any order."""
+    sums = np.concatenate([[0.0], np.cumsum(np.where(np.isin(passage, item), 1.0, max(MISMATCH, GAP)))])
+    return float((sums - np.minimum.accumulate(sums)).max())
+
+
+class ItemIndex:
+    """Test items as word hashes, and for each n-gram the items that hold it."""
+
+    def __init__(self, texts: list[str], gram_words: int, least_score: float):
+        hashes = WordHashes()
+        self.gram_words, self.least_score = gram_words, least_score
+        self.words = [hashes.of(text) for text in texts]
+        # Words beyond an item's length cost a gap each, so a match that scores enough spans no more.
+        lengths = np.array([len(words) for words in self.words], dtype=np.int64)
+        self.reach = np.ceil(lengths * (1 + (1 - least_score) / -GAP)).astype(np.int64)
+        grams = [np.unique(gram_hashes(words, gram_words)) for words in self.words]
+        owners = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
+        every = np.concatenate([np.empty(0, dtype=np.int64), *grams])
+        order = np.argsort(every, kind="stable")
+        self.owners = owners[order]
+        self.grams, self.first, self.holders = np.unique(every[order], return_index=True, return_counts=True)
+        present = np.zeros(FILTER_BITS, dtype=np.uint8)
+        present[self.grams & (FILTER_BITS - 1)] = 1
+        self.filter = np.packbits(present)
+
+    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the text shares an n-gram with an item, and the item, sorted by item and place."""
+        own = gram_hashes(words, self.gram_words)
+        bits = own & (FILTER_BITS - 1)
+        at = np.flatnonzero((self.filter[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1)
+        at = at[np.isin(own[at], self.grams)]
+        gram = np.searchsorted(self.grams, own[at])
+        holders = self.holders[gram]
+        within = np.arange(holders.sum()) - np.repeat(np.cumsum(holders) - holders, holders)
+        places, items = np.repeat(at, holders), self.owners[np.repeat(self.first[gram], holders) + within]
+        order = np.lexsort((places, items))
+        return places[order], items[order]
+
+    def matches(self, words: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
+        """(item, score, first word, last word) for every seeded passage that scores enough."""
+        places, items = self.seeds(words)
+        if not len(places):
+            return
+        reach = self.reach[items]
+        apart = np.flatnonzero((np.diff(items) != 0) | (np.diff(places) > 2 * reach[1:])) + 1
+        for start, end in zip([0, *apart], [*apart, len(places)], strict=True):
+            number = int(items[start])
+            item = self.words[number]
+            first = max(0, int(places[start] - reach[start]))
+            passage = words[first : int(places[end - 1] + self.gram_words + reach[start])]
+            if highest_score(item, passage) < self.least_score * len(item):
+                continue
+            points, begins, ends = align(item, passage)
+            if points >= self.least_score * len(item):
+                yield number, points / len(item), first + begins, first + ends - 1
+
+
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
     gram_words: int = 3,
     least_score: float = 0.5,
-    common_factor: float = 4.0,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -103,85 +148,38 @@ def find_contamination(
 
     ``score`` is the alignment score divided by the item's words: 1 for a full copy, less for
     each word changed, lost or put in.  Pairs from ``least_score`` on are returned, with the
-    place of the best match in the document's words.
-
-    An item's n-gram is a seed unless it is common, that is, occurs in the documents over
-    ``common_factor`` times as often as the item's median n-gram.  At least half of an item's
-    n-grams stay seeds, so an item found in very many documents is still found in all.
+    place of the best match in the document's words.  A match shares at least ``gram_words``
+    consecutive words with the item; how many documents hold them makes no difference.
 
     Letters alone make words, in lower case.  Null texts and texts or items with fewer than
     ``gram_words`` words match nothing.  Repeated rows count once.
     """
-    staging = Staging(docs.sparkSession, "contamination")
+    spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     item_type = items.schema[item_col].dataType.simpleString()
-
-    def item_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            grams = [gram_hashes(words_of(text), hashes, gram_words) for text in batch["text"]]
-            words = batch["text"].map(lambda text: len(words_of(text)))
-            yield batch.assign(gram=grams, words=words)
-
     tested = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null").distinct()
-    tested = staging.write(tested.mapInPandas(item_grams, f"item {item_type}, text string, gram array<bigint>, words int"))
-    grams = tested.select("item", "text", F.explode("gram").alias("gram"))
-    longest = tested.agg(F.max("words")).first()[0] or 0
-    known = docs.sparkSession.sparkContext.broadcast(gram_filter(grams))
-
-    def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            counts: Counter[int] = Counter()
-            for text in batch.column(0):
-                own = gram_hashes(words_of(text.as_py()), hashes, gram_words)
-                counts.update(own[hits(own, known.value)].tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["gram", "n"])
-
-    occurrences = source.select("text").mapInArrow(count_hits, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    counted = grams.join(occurrences, "gram")
-    usual = counted.groupBy("item", "text").agg((F.percentile_approx("n", 0.5) * common_factor).alias("most"))
-    seeds = staging.write(counted.join(usual, ["item", "text"]).where("n <= most").select("item", "text", "gram"))
-    rare = docs.sparkSession.sparkContext.broadcast(gram_filter(seeds))
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Seeds of one passage lie within an item's length; the passage reaches as far around them."""
-        hashes = WordHashes()
-        for batch in batches:
-            rows, firsts, texts, found = [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                words = words_of(text.as_py())
-                own = gram_hashes(words, hashes, gram_words)
-                at = hits(own, rare.value)
-                for group in np.split(at, np.flatnonzero(np.diff(at) > longest) + 1) if len(at) else []:
-                    first = max(0, int(group[0]) - longest)
-                    rows.append(row)
-                    firsts.append(first)
-                    texts.append(b" ".join(words[first : int(group[-1]) + gram_words + longest]))
-                    found.append(np.unique(own[group]))
-            columns = [
-                batch.column(0).take(pa.array(rows, pa.int64())),
-                pa.array(firsts, pa.int32()),
-                pa.array(texts, pa.binary()),
-                pa.array(found, pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "first", "passage", "grams"])
-
-    seeded = staging.write(source.mapInArrow(passages, f"id {id_type}, first int, passage binary, grams array<bigint>"))
-    pairs = seeded.select("id", "first", "passage", F.explode("grams").alias("gram")).join(seeds, "gram").drop("gram").distinct()
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for pair in batch.itertuples(index=False):
-                item = words_of(pair.text)
-                points, start, end = align(item, pair.passage.split())
-                if points >= least_score * len(item):
-                    rows.append((pair.id, pair.item, points / len(item), pair.first + start, pair.first + end - 1))
-            yield pd.DataFrame(rows, columns=["id", "item", "score", "first_word", "last_word"])
-
-    scored = pairs.mapInPandas(score, f"id {id_type}, item {item_type}, score double, first_word int, last_word int")
+    tested = Staging(spark, "contamination").write(tested)
+    passes = 1 + (tested.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES_AT_ONCE
+
+    def matches_of(part: int) -> DataFrame:
+        table = tested.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == part).toArrow()
+        names = table["item"].combine_chunks()
+        known = spark.sparkContext.broadcast((names, ItemIndex(table["text"].to_pylist(), gram_words, least_score)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = WordHashes()
+            names, index = known.value
+            for batch in batches:
+                found = [(row, *match) for row, text in enumerate(batch.column(1)) for match in index.matches(hashes.of(text.as_py()))]
+                rows, numbers, scores, firsts, lasts = zip(*found, strict=True) if found else [()] * 5
+                columns = [batch.column(0).take(pa.array(rows, pa.int64())), names.take(pa.array(numbers, pa.int64()))]
+                columns += [pa.array(scores, pa.float64()), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "item", "score", "first_word", "last_word"])
+
+        return source.mapInArrow(search, f"id {id_type}, item {item_type}, score double, first_word int, last_word int")
+
+    scored = reduce(DataFrame.unionAll, map(matches_of, range(passes)))
     best = scored.groupBy("id", "item").agg(F.max(F.struct("score", -F.col("first_word"), "last_word")).alias("best"))
     return best.select(
         F.col("id").alias(id_col),

@@ -180,6 +180,17 @@ def test_edited_test_items_are_found(spark):
     assert set(found) == {1, 2} and found[1].score == 1 and (found[1].first_word, found[1].last_word) == (50, 79)
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    rng = random.Random(8)
+    made = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
+    item = made[:30]
+    edited = [f"changed{i}" if i % 6 == 3 else w for i, w in enumerate(item)]
+    docs = [(0, " ".join(item)), *((i, " ".join([*rng.choices(made[30:], k=20), *edited])) for i in range(1, 21))]
+    items = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in contamination.find_contamination(table(spark, docs), items).collect()}
+    assert found == {0: 1.0, **dict.fromkeys(range(1, 21), 0.75)}
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Made-up stand-ins for junk and for abuse.
     rng = random.Random(4)
