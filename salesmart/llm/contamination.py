@@ -7,6 +7,7 @@ copies count by how much of the item they keep.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,13 +18,29 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from salesmart.llm.staging import Staging
-from salesmart.llm.toxicity import words_of
 
 FILTER_BITS = 1 << 24
 ITEM_BYTES_AT_ONCE = 32_000_000  # text of the items that a task holds; more items take more passes
 WORDS_KEPT = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MISMATCH, GAP = -0.5, -0.5
+ASCII_PARTS = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+# Scripts written without spaces (Thai, Lao, Tibetan, Burmese, Khmer, Chinese, Japanese), and
+# mathematical signs: each character is a word.  After them, the punctuation beyond ASCII.
+UNSPACED_OR_PARTS = re.compile(
+    "([\xd7\xf7\u2190-\u22ff\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u3007\u3021-\u302f\u3031-\u312f\u31a0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff])"
+    "|[\x80-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\u2000-\u200b\u2010-\u205f\u3000-\u3004\u3008-\u3020\u3030"
+    "\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """Runs of letters and digits in lower case; in scripts without spaces, single characters."""
+    if not text:
+        return []
+    parted = text if text.isascii() else UNSPACED_OR_PARTS.sub(r" \1 ", text)
+    return parted.lower().encode().translate(ASCII_PARTS).split()
 
 
 class WordHashes(dict):
@@ -92,7 +109,10 @@ class ItemIndex:
         # Words beyond an item's length cost a gap each, so a match that scores enough spans no more.
         lengths = np.array([len(words) for words in self.words], dtype=np.int64)
         self.reach = np.ceil(lengths * (1 + (1 - least_score) / -GAP)).astype(np.int64)
-        grams = [np.unique(gram_hashes(words, gram_words)) for words in self.words]
+        # An item shorter than an n-gram is sought as a whole.
+        sizes = np.minimum(lengths, gram_words).tolist()
+        self.sizes = sorted({gram_words, *filter(None, sizes)})
+        grams = [np.unique(gram_hashes(words, size)) for words, size in zip(self.words, sizes, strict=True)]
         owners = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
         every = np.concatenate([np.empty(0, dtype=np.int64), *grams])
         order = np.argsort(every, kind="stable")
@@ -102,13 +122,18 @@ class ItemIndex:
         present[self.grams & (FILTER_BITS - 1)] = 1
         self.filter = np.packbits(present)
 
-    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the text shares an n-gram with an item, and the item, sorted by item and place."""
-        own = gram_hashes(words, self.gram_words)
+    def known(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the n-grams that some item holds, and their numbers in ``grams``."""
         bits = own & (FILTER_BITS - 1)
         at = np.flatnonzero((self.filter[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1)
-        at = at[np.isin(own[at], self.grams)]
-        gram = np.searchsorted(self.grams, own[at])
+        gram = np.minimum(np.searchsorted(self.grams, own[at]), len(self.grams) - 1)
+        held = self.grams[gram] == own[at]
+        return at[held], gram[held]
+
+    def seeds(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the text shares an n-gram with an item, and the item, sorted by item and place."""
+        found = [self.known(gram_hashes(words, size)) for size in self.sizes]
+        at, gram = map(np.concatenate, zip(*found, strict=True))
         holders = self.holders[gram]
         within = np.arange(holders.sum()) - np.repeat(np.cumsum(holders) - holders, holders)
         places, items = np.repeat(at, holders), self.owners[np.repeat(self.first[gram], holders) + within]
@@ -151,8 +176,9 @@ def find_contamination(
     place of the best match in the document's words.  A match shares at least ``gram_words``
     consecutive words with the item; how many documents hold them makes no difference.
 
-    Letters alone make words, in lower case.  Null texts and texts or items with fewer than
-    ``gram_words`` words match nothing.  Repeated rows count once.
+    Letters and digits make words, in lower case; in scripts without spaces every character is
+    one.  Items with fewer than ``gram_words`` words match where all their words follow each
+    other.  Null texts and texts without words match nothing.  Repeated rows count once.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

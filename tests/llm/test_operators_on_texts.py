@@ -191,6 +191,16 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     assert found == {0: 1.0, **dict.fromkeys(range(1, 21), 0.75)}
 
 
+def test_items_of_numbers_unspaced_scripts_and_few_words_are_found(spark):
+    texts = {1: "3 + 14 = 17, 20 - 6 = 14", 2: "水在标准大气压下的沸点是多少度", 3: "น้ำเดือดที่กี่องศา", 4: "Photosynthesis?", 5: "Blue whale."}
+    docs = [(i, f"so {text} then") for i, text in texts.items()]
+    docs += [(6, "問題：水在标准大气压下的沸点是几度？答案"), (7, "a whale, blue 3 14"), (8, "今天天气很好"), (9, "“Blue whale”")]
+    items = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contamination.find_contamination(table(spark, docs), items).collect()}
+    assert set(found) == {*((i, i) for i in texts), (6, 2), (9, 5)}
+    assert all(score == 1 for pair, score in found.items() if pair != (6, 2))
+
+
 def test_classifiers_on_held_out_documents(spark):
     # Made-up stand-ins for junk and for abuse.
     rng = random.Random(4)
