@@ -8,6 +8,7 @@ fits at a place wins.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -15,43 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Identifier: sentence of a public licence text or of a customary notice.
-SENTENCES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
-    "apache-condition": "you may not use this file except in compliance with the License",
-    "apache-copy": "You may obtain a copy of the License at",
-    "apache-warranty": "software distributed under the License is distributed on an \"AS IS\" BASIS",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "bsd-source": "Redistributions of source code must retain the above copyright notice",
-    "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
-    "bsd-endorsement": "may be used to endorse or promote products derived from this software without specific prior written permission",
-    "cc-by": "Licensed under CC BY 4.0",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
-    "gpl-2": "licensed under the GNU General Public License, version 2",
-    "gpl-3": "licensed under the GNU General Public License, version 3",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies",
-    "mit-notice": "Released under the MIT License",
-    "mit-warranty": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
-
-# Licence, and the sentences that show it, in order.
-RULES = [
-    ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-notice", "apache-condition", "apache-copy", "apache-warranty"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
-    ("CC-BY-4.0", ["cc-by"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa"]),
-    ("GPL-2.0", ["gpl-2"]),
-    ("GPL-3.0", ["gpl-3"]),
-    ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
-    ("MIT", ["mit-notice"]),
-    ("MPL-2.0", ["mpl-2"]),
-]
+from salesmart.llm.licence_texts import RULES, SENTENCES
 
 PUNCTUATION = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -61,6 +26,17 @@ def normalised(text: str) -> str:
     return f" {b' '.join(text.lower().encode().translate(PUNCTUATION).split()).decode()} "
 
 
+def sentences_in(text: str, known: ahocorasick.Automaton) -> list[str]:
+    """Identifiers of the sentences in a normalised text; of overlapping ones the first, then the longest."""
+    places = sorted((end + 1 - size, -end, name) for end, (size, name) in known.iter(text))
+    found, free = [], 0
+    for start, end, name in places:
+        if start >= free:  # neighbours share the space between them
+            found.append(name)
+            free = -end
+    return found
+
+
 def match_rules(found: list[str], rules: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
     """Licences in order, each with its sentences; a sentence that starts no rule is passed over."""
     matches, at = [], 0
@@ -92,13 +68,19 @@ def find_licences(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = ahocorasick.Automaton()
         for name, sentence in sentences.items():
-            known.add_word(normalised(sentence), name)
+            # Of equal sentences the first one's identifier counts.
+            if (words := normalised(sentence)) not in known:
+                known.add_word(words, (len(words), name))
         known.make_automaton()
+        starting = defaultdict(list)
+        for rule in rules:
+            starting[rule[1][0]].append(rule)
         for batch in batches:
             rows, positions, licences, shown = [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                found = [name for _, name in known.iter(normalised(text.as_py() or ""))]
-                for position, (licence, ids) in enumerate(match_rules(found, rules)):
+                found = sentences_in(normalised(text.as_py() or ""), known)
+                fitting = [rule for name in dict.fromkeys(found) for rule in starting.get(name, [])]
+                for position, (licence, ids) in enumerate(match_rules(found, fitting)):
                     rows.append(row)
                     positions.append(position)
                     licences.append(licence)

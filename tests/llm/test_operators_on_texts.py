@@ -169,6 +169,30 @@ def test_licences_follow_the_longest_rule(spark):
     assert [(r.doc_id, r.position, r.licence) for r in found] == [(1, 0, "MIT"), (1, 1, "CC-BY-NC-4.0")]
 
 
+def test_common_notices_name_their_licences(spark):
+    published = "as published by the Free Software Foundation"
+    notices = {
+        f"modify it under the terms of the GNU General Public License {published}, either version 3 of the License, or": "GPL-3.0-or-later",
+        f"under the terms of the GNU General Public License version 2 {published}.": "GPL-2.0",
+        f"under the terms of the GNU Lesser General Public\n * License {published}; either\n * version 2.1 of the License": "LGPL-2.1-or-later",
+        "licensed under the GNU General Public License, version 3 or later": "GPL-3.0-or-later",
+        "Distributed under the GNU AGPL v3.": "AGPL-3.0",
+        "Licensed under the MIT License.": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "MIT OR Apache-2.0",
+        "available under the Eclipse Public License v2.0": "EPL-2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "released under CC0 1.0": "CC0-1.0",
+        "under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "It went under the licence of a mit in 3 cases.": None,
+    }
+    found = licences.find_licences(table(spark, list(enumerate(notices)))).collect()
+    assert [(r.doc_id, r.licence) for r in sorted(found, key=lambda r: r.doc_id)] == [(i, n) for i, n in enumerate(notices.values()) if n]
+
+
 def test_edited_test_items_are_found(spark):
     rng = random.Random(2)
     made = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(400)]
