@@ -7,6 +7,7 @@ have rarely seen with the same lower-order counts, gathered from all labelled te
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,10 +20,8 @@ from salesmart.llm.calibration import fit_logistic, probability
 from salesmart.llm.staging import Staging
 
 ORDER = 6  # bytes in the longest gram; they fit one long
-SLOTS = 4_194_301  # a prime: the models' fixed number of counters, whatever the corpus
 DISCOUNT = 0.75
-WORDS_KEPT = 1_000_000
-TEXT_AT_ONCE = 2_000_000
+TEXT_AT_ONCE = 8_000_000  # characters of the documents that share a list of words
 # Digits, punctuation and control characters part words.
 PARTS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -98,50 +97,33 @@ def with_backoff_counts(longest: DataFrame) -> DataFrame:
     return raw.unionByName(shorter.join(longest, "gram", "left_anti"))
 
 
-class ClassModels:
-    """Both classes' counts in tables of a fixed size, looked up by gram modulo ``SLOTS``."""
-
-    def __init__(self, counts: DataFrame):
-        columns = ["ordinary", "toxic", "shared"]
-        slot = (F.col("gram") % SLOTS).alias("slot")
-        history = (F.shiftright("gram", 8) % SLOTS).alias("slot")
-        self.counts = self._table(counts.groupBy(slot).agg(*[F.sum(c) for c in columns]))
-        self.totals = self._table(counts.groupBy(history).agg(*[F.sum(c) for c in columns]))
-        self.followers = self._table(counts.groupBy(history).agg(*[F.sum((F.col(c) > 0).cast("long")) for c in columns]))
-
-    @staticmethod
-    def _table(sums: DataFrame) -> np.ndarray:
-        rows = sums.toPandas().to_numpy(dtype=np.float64)
-        table = np.zeros((SLOTS, 3), dtype=np.float32)
-        table[rows[:, 0].astype(np.int64)] = rows[:, 1:]
-        return table
-
-    def __getstate__(self) -> dict:
-        """Only counters in use travel to the tasks."""
-        used = {name: np.flatnonzero(table.any(axis=1)) for name, table in vars(self).items()}
-        return {name: (slots.astype(np.int32), getattr(self, name)[slots]) for name, slots in used.items()}
-
-    def __setstate__(self, state: dict) -> None:
-        for name, (slots, values) in state.items():
-            table = np.zeros((SLOTS, 3), dtype=np.float32)
-            table[slots] = values
-            setattr(self, name, table)
-
-    def log_ratios(self, words: list[bytes]) -> np.ndarray:
-        """log P(word | toxic) - log P(word | ordinary) for each word."""
-        owner, longest, length = word_grams(words)
-        backoff = np.full(len(longest), 1 / 256)
-        classes = np.full((len(longest), 2), 1 / 256)
-        for size in range(1, ORDER + 1):
-            at = np.flatnonzero(length >= size)
-            grams = longest[at] & ((1 << (8 * size)) - 1)
-            slots = (grams >> 8) % SLOTS
-            counts, totals, followers = self.counts[grams % SLOTS], self.totals[slots], self.followers[slots]
-            lower = backoff[at, None]
-            smoothed = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * followers * lower) / np.maximum(totals, 1)
-            smoothed = np.where(totals > 0, smoothed, lower)
-            classes[at], backoff[at] = smoothed[:, :2], smoothed[:, 2]
-        return np.bincount(owner, np.log(classes[:, 1] / classes[:, 0]), len(words))
+def gram_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows (gram, ratio) from distinct grams: log P(last byte | those before it) if toxic, less that if ordinary."""
+    columns = ["ordinary", "toxic", "shared"]
+    contexts = counts.groupBy(F.shiftright("gram", 8).alias("history")).agg(
+        *[F.sum(c).alias(f"{c}_total") for c in columns], *[F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_followers") for c in columns]
+    )
+    length = F.ceil(F.length(F.hex("gram")) / 2).cast("int")
+    parts = grams.select(F.col("gram").alias("longest"), F.explode(F.sequence(F.lit(1), length)).alias("size"))
+    parts = parts.withColumn("gram", F.expr("longest & (shiftleft(1L, 8 * size) - 1)")).withColumn("history", F.shiftright("gram", 8))
+    known = parts.join(counts, "gram", "left").join(contexts, "history", "left").fillna(0)
+    figures = [c + kind for c in columns for kind in ("", "_total", "_followers")]
+    orders = known.groupBy("longest").agg(F.array_sort(F.collect_list(F.struct("size", *figures))).alias("orders"))
+
+    def smoothed(lower: Column, order: Column) -> Column:
+        backoff = lower["shared"]
+
+        def chance(c: str) -> Column:
+            total = order[f"{c}_total"]
+            mass = F.greatest(order[c] - F.lit(DISCOUNT), F.lit(0.0)) + F.lit(DISCOUNT) * order[f"{c}_followers"] * backoff
+            return F.when(total > 0, mass / total).otherwise(backoff).alias(c)
+
+        return F.struct(*map(chance, columns))
+
+    even = F.struct(*[F.lit(1 / 256).alias(c) for c in columns])
+    return orders.select(
+        F.col("longest").alias("gram"), F.aggregate("orders", even, smoothed, lambda last: F.ln(last["toxic"] / last["ordinary"])).alias("ratio")
+    )
 
 
 def passage_evidence(ratios: np.ndarray, passage_words: int) -> float:
@@ -153,37 +135,59 @@ def passage_evidence(ratios: np.ndarray, passage_words: int) -> float:
     return float((sums[width:] - sums[:-width]).max() / width)
 
 
-def with_evidence(docs: DataFrame, models: ClassModels, passage_words: int) -> DataFrame:
-    """Rows (id, evidence) from rows (id, text)."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def in_bundles(docs: DataFrame) -> DataFrame:
+    """Documents as numbers of words, in bundles that share a list of words.
+
+    Rows (bundle, id, numbers, words, grams); the first of a bundle holds its words and their
+    distinct longest grams.
+    """
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, float] = {}
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, texts, size = [], [], 0
 
-        def evidence(texts: list[str | None]) -> list[float]:
-            split = list(map(words_of, texts))
-            words = set().union(*split)
-            if len(known) > WORDS_KEPT:
-                known.clear()
-            new = list(words.difference(known))
-            if new:
-                known.update(zip(new, shared.value.log_ratios(new).tolist(), strict=True))
-            return [
-                passage_evidence(np.fromiter(map(known.__getitem__, own), float, len(own)), passage_words) for own in split
-            ]
+        def bundle() -> pa.RecordBatch:
+            places: dict[bytes, int] = {}
+            numbers = [np.array([places.setdefault(w, len(places)) for w in words_of(text)], dtype=np.int32) for text in texts]
+            words, later = list(places), [None] * (len(texts) - 1)
+            grams = np.unique(word_grams(words)[1]) if words else []
+            columns = [pa.array([uuid.uuid4().int >> 65] * len(texts), pa.int64()), pa.concat_arrays(ids), pa.array(numbers, pa.list_(pa.int32()))]
+            columns += [pa.array([words, *later], pa.list_(pa.binary())), pa.array([grams, *later], pa.list_(pa.int64()))]
+            return pa.RecordBatch.from_arrays(columns, ["bundle", "id", "numbers", "words", "grams"])
 
         for batch in batches:
-            found, group, size = [], [], 0
-            for text in batch.column(1):
-                group.append(text.as_py())
-                size += len(group[-1] or "")
+            for row, text in enumerate(batch.column(1)):
+                ids.append(batch.column(0).slice(row, 1))
+                texts.append(text.as_py())
+                size += len(texts[-1] or "") + 1
                 if size > TEXT_AT_ONCE:
-                    found += evidence(group)
-                    group, size = [], 0
-            found += evidence(group)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["id", "evidence"])
+                    yield bundle()
+                    ids, texts, size = [], [], 0
+        if texts:
+            yield bundle()
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(number, f"bundle long, id {id_type}, numbers array<int>, words array<binary>, grams array<long>")
+
+
+def with_evidence(docs: DataFrame, counts: DataFrame, passage_words: int, staging: Staging) -> DataFrame:
+    """Rows (id, evidence) from rows (id, text) and the models' counts."""
+    bundles = staging.write(in_bundles(docs))
+    grams = bundles.select(F.col("bundle").alias("within"), F.explode("grams").alias("gram"))
+    ratios = staging.write(gram_ratios(grams.select("gram").distinct(), counts))
+
+    def weigh(own: pa.Table, known: pa.Table) -> pa.Table:
+        words = next(words for words in own["words"].to_pylist() if words is not None)
+        weights = np.zeros(len(words))
+        if words:
+            owner, longest, _ = word_grams(words)
+            order = np.argsort(known["gram"].to_numpy())
+            place = np.searchsorted(known["gram"].to_numpy()[order], longest)
+            weights = np.bincount(owner, known["ratio"].to_numpy()[order][place], len(words))
+        found = [passage_evidence(weights[numbers.values.to_numpy()], passage_words) for numbers in own["numbers"]]
+        return pa.table({"id": own["id"], "evidence": pa.array(found, pa.float64())})
 
-    return docs.mapInArrow(weigh, f"id {docs.schema['id'].dataType.simpleString()}, evidence double")
+    weighed = bundles.select("bundle", "id", "numbers", "words").groupBy("bundle").cogroup(grams.join(ratios, "gram").groupBy("within"))
+    return weighed.applyInArrow(weigh, f"id {docs.schema['id'].dataType.simpleString()}, evidence double")
 
 
 def score_toxicity(
@@ -213,8 +217,8 @@ def score_toxicity(
     known = known.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
     fits_curve = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     counts = staging.write(class_counts(source.join(known.where(~fits_curve), "id")))
-    models = ClassModels(staging.write(with_backoff_counts(counts)))
-    weighed = staging.write(with_evidence(source, models, passage_words))
+    models = staging.write(with_backoff_counts(counts))
+    weighed = staging.write(with_evidence(source, models, passage_words, staging))
     curve = fit_logistic(weighed.join(known.where(fits_curve), "id"))
     scored = weighed.withColumn("score", probability(F.col("evidence"), *curve))
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -246,6 +246,18 @@ def test_classifiers_on_held_out_documents(spark):
         assert np.mean([r.predicted == truth[r.doc_id][place] for r in held_out]) > 0.95
 
 
+def test_each_gram_keeps_its_own_counts(spark):
+    # The second gram lies a multiple of 4,194,301 after the first, a size a table of counters might have.
+    gram = int.from_bytes(b" ab", "big")
+    other = next(g for k in range(10, 1000) if all((g := gram + k * 4_194_301).to_bytes(4, "big")))
+    counts = "gram long, ordinary long, toxic long"
+    ratios = []
+    for rows in ([(gram, 1, 9)], [(gram, 1, 9), (other, 5000, 0)]):
+        model = toxicity.with_backoff_counts(spark.createDataFrame(rows, counts))
+        ratios.append(toxicity.gram_ratios(spark.createDataFrame([(gram,)], "gram long"), model).first().ratio)
+    assert min(ratios) > 0
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
