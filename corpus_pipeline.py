@@ -41,8 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The remaining documents as token pieces with their places in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS)
+    """The remaining documents as token pieces, ids included, with their places in training sequences."""
+    return packing.pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [

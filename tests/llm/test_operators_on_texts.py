@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import (
     contamination,
     licences,
@@ -123,6 +124,12 @@ def test_packing_keeps_all_tokens(spark):
         assert [offset for offset, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_prepared_corpus_holds_its_token_ids(spark):
+    pieces = corpus_pipeline.pack(spark, table(spark, [(1, "lorem ipsum"), (2, None)]), "").collect()
+    assert {p.doc_id for p in pieces} == {1, 2}
+    assert all(zlib.crc32(np.array(p.ids, dtype="<u4").tobytes()) == p.ids_crc32 for p in pieces)
+
+
 def test_archives_survive_marks_inside_pages(spark, scratch):
     # Made-up pages; some hold the start of a record inside their text.
     inner = "WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\nx"
