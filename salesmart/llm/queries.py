@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import (
     contamination,
+    filter_audit,
     licences,
+    likelihood,
     near_duplicates,
     neighbours,
     packing,
     quality,
     repeated_text,
     resharding,
+    source_divergence,
     toxicity,
     web_archives,
 )
@@ -121,3 +124,20 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _in_fold(5, 0)
     scored = toxicity.score_toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove in every order, per language."""
+    return filter_audit.audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's typical words."""
+    return source_divergence.source_divergence(_table(spark, sf_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of them is held out from training."""
+    scored = likelihood.score_likelihood(_table(spark, sf_dir, "documents"), tokenizer_file(), ~_in_fold(10, 0))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), *columns)
