@@ -32,17 +32,23 @@ class Numbers(dict):
 
 
 def collapsed(docs: DataFrame) -> DataFrame:
-    """Rows (lang, text, sources) with each distinct text of a language once; sources holds its copies per source."""
-    copies = docs.groupBy("lang", "source", "text").agg(F.count("*").alias("copies"))
-    return copies.groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
+    """Rows (lang, text, sources) with each distinct text of a language once; sources holds its copies per source.
+
+    Copies are counted by the texts' digests, so that texts travel only once.
+    """
+    known = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    copies = known.groupBy("lang", "digest", "source").agg(F.count("*").alias("copies"))
+    held = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
+    texts = known.select("lang", "digest", "text").dropDuplicates(["lang", "digest"])
+    return texts.join(held, ["lang", "digest"]).select("lang", "text", "sources")
 
 
 def term_counts(texts: DataFrame) -> DataFrame:
-    """Rows (lang, source, term, occurrences, documents) from collapsed texts."""
+    """Partial counts (lang, term, documents, sources) of collapsed texts; sources holds the occurrences per source."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, 1)):
-            words, owners = Numbers(), Numbers()
+            words = Numbers()
             flat = [np.fromiter(map(words.__getitem__, text.as_py().encode().translate(LETTERS).split()), np.int64) for text in batch.column(1)]
             lengths = np.fromiter(map(len, flat), np.int64, len(flat))
             if not lengths.sum():
@@ -50,31 +56,31 @@ def term_counts(texts: DataFrame) -> DataFrame:
             text_of = np.repeat(np.arange(len(flat)), lengths)
             pairs, times = np.unique(text_of * len(words) + np.concatenate(flat), return_counts=True)
             text_of, word = np.divmod(pairs, len(words))
-            # Every (text, word) once for each source of the text, weighted by its copies there.
-            sources = batch.column(2)
-            held = sources.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            listed = sources.flatten()
-            langs = np.repeat(np.arange(len(flat)), held)
-            owner = np.fromiter(
-                (owners[key] for key in zip(batch.column(0).take(pa.array(langs)).to_pylist(), listed.field(0).to_pylist(), strict=True)), np.int64
-            )
-            copies = listed.field(1).to_numpy()
+            # Every (text, word) stands once for each source of the text, weighted by its copies there.
+            held = batch.column(2).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             repeats = held[text_of]
-            first = np.repeat((np.cumsum(held) - held)[text_of], repeats)
-            place = first + np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-            keys, at = np.unique(owner[place] * len(words) + np.repeat(word, repeats), return_inverse=True)
-            documents = np.zeros(len(keys), np.int64)
-            occurrences = np.zeros(len(keys), np.int64)
-            np.add.at(documents, at, copies[place])
-            np.add.at(occurrences, at, copies[place] * np.repeat(times, repeats))
-            owner, word = np.divmod(keys, len(words))
-            names = [pa.array(column).take(pa.array(owner)) for column in zip(*owners, strict=True)]
-            terms = pa.array(list(words), pa.binary()).cast(pa.string()).take(pa.array(word))
-            yield pa.RecordBatch.from_arrays([*names, terms, pa.array(occurrences), pa.array(documents)], columns)
-
-    columns = ["lang", "source", "term", "occurrences", "documents"]
-    counted = texts.mapInArrow(count, "lang string, source string, term string, occurrences long, documents long")
-    return counted.groupBy(columns[:3]).agg(*[F.sum(c).alias(c) for c in columns[3:]])
+            nth = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
+            place = np.repeat((np.cumsum(held) - held)[text_of], repeats) + nth
+            langs, listed = batch.column(0).dictionary_encode(), batch.column(2).flatten()
+            sources, copies = listed.field(0).dictionary_encode(), listed.field(1).to_numpy(zero_copy_only=False)[place]
+            term = np.repeat(langs.indices.to_numpy()[text_of] * len(words) + word, repeats)
+            keys, at = np.unique(term * len(sources.dictionary) + sources.indices.to_numpy()[place], return_inverse=True)
+            documents, occurrences = np.zeros((2, len(keys)), np.int64)
+            np.add.at(documents, at, copies)
+            np.add.at(occurrences, at, copies * np.repeat(times, repeats))
+            term, source = np.divmod(keys, len(sources.dictionary))
+            starts = np.flatnonzero(np.diff(term, prepend=-1))
+            lang, word = np.divmod(term[starts], len(words))
+            counts = pa.StructArray.from_arrays([sources.dictionary.take(pa.array(source)), pa.array(occurrences)], ["source", "occurrences"])
+            columns = [
+                langs.dictionary.take(pa.array(lang)),
+                pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(word)),
+                pa.array(np.add.reduceat(documents, starts)),
+                pa.ListArray.from_arrays(np.append(starts, len(keys)).astype(np.int32), counts),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "documents", "sources"])
+
+    return texts.mapInArrow(count, "lang string, term string, documents long, sources array<struct<source string, occurrences long>>")
 
 
 def share(count: Column | str, total: str, terms: str) -> Column:
@@ -113,14 +119,16 @@ def source_divergence(
     """
     staging = Staging(docs.sparkSession, "source-divergence")
     given = docs.select(*[F.coalesce(c, F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
-    counts = term_counts(collapsed(given))
+    counts = staging.write(term_counts(collapsed(given)))
+    frequent = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
     kept = staging.write(
-        counts.groupBy("lang", "term")
-        .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("of_lang"), F.collect_list(F.struct("source", "occurrences")).alias("sources"))
-        .where(F.col("documents") >= min_documents)
-        .select("lang", "term", "of_lang", F.inline("sources"))
+        counts.join(frequent.select("lang", "term"), ["lang", "term"])
+        .select("lang", "term", F.inline("sources"))
+        .groupBy("lang", "source", "term")
+        .agg(F.sum("occurrences").alias("occurrences"))
     )
-    langs = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("occurrences").alias("lang_total"))
+    overall = kept.groupBy("lang", "term").agg(F.sum("occurrences").alias("of_lang"))
+    langs = overall.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("of_lang").alias("lang_total"))
     own = kept.groupBy("lang", "source").agg(F.count("*").alias("own_terms"), F.sum("occurrences").alias("total"))
     groups = staging.write(
         given.select("lang", "source")
@@ -132,6 +140,7 @@ def source_divergence(
     )
     shares = staging.write(
         kept.join(groups, ["lang", "source"])
+        .join(overall, ["lang", "term"])
         .withColumn("share", share("occurrences", "total", "terms"))
         .withColumn("lang_share", share("of_lang", "lang_total", "terms"))
         .select("lang", "source", "term", "share", "lang_share", "absent")
