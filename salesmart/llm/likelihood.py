@@ -239,6 +239,20 @@ class Corpus:
         return (best + F.ln(F.aggregate(ways, F.lit(0.0), lambda total, way: total + F.exp(way - best)))) / float(np.log(10))
 
 
+def most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest counts, at most that many; words of about the same count go in or stay out together."""
+    level = F.round(F.ln(F.col("count") + 1) * 50)
+    taken = cut = 0
+    for row in words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        taken += row["words"]
+        if taken > most:
+            break
+        cut = row["level"]
+    else:
+        return words
+    return words.where(level >= cut) if cut else words.limit(0)
+
+
 def with_common_words(docs: DataFrame, common: dict[bytes, int], values: np.ndarray) -> DataFrame:
     """Rows (id, learned, words, sums, rare) from rows (id, text, learned): common words' values summed, other words listed."""
     values = np.vstack([values, np.zeros(values.shape[1])])
@@ -278,8 +292,8 @@ def score_likelihood(
     token counts, each raised by a tenth; ``n_known`` tells how many tokens were seen in training.
 
     Scores are fitted apart for the ``languages`` with most training texts and for all others
-    together; the language of a text that is scored isn't used.  The ``common_words`` most
-    frequent words are sent to every task, all others are joined to the texts that hold them.
+    together; the language of a text that is scored isn't used.  Up to ``common_words`` of the
+    most frequent words are sent to every task, all others are joined to the texts that hold them.
 
     A null or empty text is an end alone.  Repeated rows get a row each.  Without training
     texts the vocabulary's order alone gives the scores.
@@ -296,7 +310,7 @@ def score_likelihood(
 
     pieces = vocabulary_pieces(Path(tokenizer_path).read_text(encoding="utf-8"))
     valued = staging.write(with_values(words, pieces, fit_scores(words, pieces, groups, rounds), corpus))
-    common = valued.orderBy(F.desc("count"), "word").limit(common_words).toPandas()
+    common = most_frequent(valued, common_words).toPandas()
     places = {bytes(word): n for n, word in enumerate(common["word"])}
     values = np.array(common["values"].tolist()).reshape(-1, groups + 2)
     looked_up = with_common_words(source.select("id", "text", "learned"), places, values)
