@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.fiscal import fiscal_year as fiscal_year_of
 from salesmart.functions.fiscal import in_fiscal_quarter, in_fiscal_year
 from salesmart.functions.text import equals_ignore_case
+from salesmart.session import new_work_dir
+from salesmart.sources.layouts import read_clustered, write_clustered
 from salesmart.sources.star import Star
 
 DEFAULT_MARKET = "india"
@@ -183,10 +185,17 @@ def sales_point_lookup(
     path: str,
     product_code: str = "A0000000001",
     customer_code: int = 10000001,
+    layout: str | None = None,
 ) -> DataFrame:
-    """All sales of one product to one customer (exact codes)."""
-    sales = Star.read(spark, path).sales
-    return lookup_sales(sales, product_code, customer_code)
+    """All sales of one product to one customer (exact codes).
+
+    They are looked up in the clustered copy of the sales at ``layout``, which answers any
+    number of lookups.  Without it, the sales are first laid out in a new folder.
+    """
+    if layout is None:
+        layout = new_work_dir(spark, "sales_by_product_customer")
+        write_clustered(Star.read(spark, path).sales, layout)
+    return lookup_sales(read_clustered(spark, layout), product_code, customer_code)
 
 
 def lookup_sales(sales: DataFrame, product_code: str, customer_code: int) -> DataFrame:

@@ -23,6 +23,7 @@ from salesmart.plans.quality import REJECTION_REASON_SQL
 from salesmart.plans.revenue import NET_SALES_BY_MARKET_MONTH_SQL, _net_sales_by_market_month
 from salesmart.session import new_work_dir
 from salesmart.sources import loaders
+from salesmart.sources.layouts import read_clustered, write_clustered
 from salesmart.sources.schema import (
     FACT_GROSS_PRICE,
     FACT_PRE_INVOICE_DEDUCTIONS,
@@ -219,15 +220,11 @@ def fiscal_partitioning(spark: SparkSession, path: str, out: str | None = None)
 def cluster_sales_by_keys(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Rewrite sales range-partitioned and sorted by product then customer.
 
-    Each output file then covers a narrow band of codes, and its Parquet row
-    groups carry tight min/max statistics, so an equality lookup on both codes
-    skips almost every file and row group.
+    An equality lookup on both codes then reads a few pages; see ``sources.layouts``.
     """
-    keys = ["product_code", "customer_code"]
-    df = Star.read(spark, path).sales.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out = _dest(spark, out, "sales_by_product_customer")
-    write_table(df, out)
-    return read_written(spark, out, FACT_SALES_MONTHLY)
+    write_clustered(Star.read(spark, path).sales, out)
+    return read_clustered(spark, out)
 
 
 def materialize_actuals_forecast(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
