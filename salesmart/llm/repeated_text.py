@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.staging import Staging
+from salesmart.llm.staging import Staging, free_names
 
 GRAM = 32  # bytes of an anchor's gram
 FILTER_BITS = 1 << 27  # fixed size of the filter for repeated anchors; an exact step follows it
@@ -302,15 +302,17 @@ def remove_repeated_text(
     A null text counts as empty.  A null id comes before all others.  Different texts under
     one id are ordered by a hash; a row repeated whole is the same document, so each copy gets
     the same answer.
+    Columns of ``docs`` may have any names; those named like added ones are replaced.
     """
     staging = Staging(docs.sparkSession, "repeated-text")
     tie = F.xxhash64(text_col).alias("tie")
     source = docs.select(F.col(id_col).alias("id"), tie, F.col(text_col).alias("text"))
     spans = repeated_spans(source, length, staging)
     cuts = spans.groupBy("id", "tie").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("cuts"))
-    cuts = cuts.select(F.col("id").alias("cut_id"), F.col("tie").alias("cut_tie"), F.flatten(F.transform("cuts", lambda c: F.array(c["first"], c["last"]))).alias("cuts"))
-    same = F.col(id_col).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_col) == F.col("cut_tie"))
-    joined = docs.join(cuts, same, "left").drop("cut_id", "cut_tie")
+    places, cut_id, cut_tie = free_names(docs, "cuts", "cut_id", "cut_tie")
+    cuts = cuts.select(F.col("id").alias(cut_id), F.col("tie").alias(cut_tie), F.flatten(F.transform("cuts", lambda c: F.array(c["first"], c["last"]))).alias(places))
+    same = F.col(id_col).eqNullSafe(F.col(cut_id)) & (F.xxhash64(text_col) == F.col(cut_tie))
+    joined = docs.join(cuts, same, "left").drop(cut_id, cut_tie)
     added = f"kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint"
     fields = [f for f in docs.schema if f.name not in ("kept", "n_bytes", "n_removed", "n_spans")]
     names = [f.name for f in fields]
@@ -318,7 +320,7 @@ def remove_repeated_text(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, totals, removed, counts = [], [], [], []
-            for text, own in zip(batch.column(text_col), batch.column("cuts"), strict=True):
+            for text, own in zip(batch.column(text_col), batch.column(places), strict=True):
                 raw = (text.as_py() or "").encode()
                 parts, at, n, end = [], 0, 0, -1
                 pairs = own.as_py() or []
@@ -338,4 +340,4 @@ def remove_repeated_text(
             yield pa.RecordBatch.from_arrays(columns, [*names, "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return joined.select(*names, "cuts").mapInArrow(cut, f"{schema}, {added}")
+    return joined.select(*names, places).mapInArrow(cut, f"{schema}, {added}")

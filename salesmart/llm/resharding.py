@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.staging import Staging
+from salesmart.llm.staging import Staging, free_names
 
 # Each size class spans a factor of 16.  Classes are dealt from the largest down, and each
 # evens out what the one before left over, so shards end equal to within a few small rows.
@@ -143,25 +143,27 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int, text_col: str = "te
     for old, of_class, first, shard in _deal(positions, moves):
         by_line.setdefault((old, of_class), []).append((first, shard))
     lines = [(old, c, [list(cut) for cut in sorted(cuts)]) for (old, c), cuts in by_line.items()]
-    cuts = docs.sparkSession.createDataFrame(lines, "cut_shard int, cut_class int, cuts array<array<bigint>>")
-    last_cut = F.element_at(F.filter("cuts", lambda cut: cut[0] <= F.col("row")), -1)
-    same_line = (F.col("old_shard") == F.col("cut_shard")) & (size_class == F.col("cut_class"))
+    cut_shard, cut_class, all_cuts, task = free_names(docs, "cut_shard", "cut_class", "cuts", "block")
+    cuts = docs.sparkSession.createDataFrame(lines, f"`{cut_shard}` int, `{cut_class}` int, `{all_cuts}` array<array<bigint>>")
+    last_cut = F.element_at(F.filter(all_cuts, lambda cut: cut[0] <= F.col("row")), -1)
+    same_line = (F.col("old_shard") == F.col(cut_shard)) & (size_class == F.col(cut_class))
     placed = before.join(F.broadcast(cuts), same_line).withColumn("shard", last_cut[1].cast("int"))
-    placed = placed.drop("cut_shard", "cut_class", "cuts").withColumn("block", block)
+    placed = placed.drop(cut_shard, cut_class, all_cuts).withColumn(task, block)
 
-    losing = placed.where("shard != old_shard").select("old_shard", "block").distinct()
+    losing = placed.where("shard != old_shard").select("old_shard", task).distinct()
     losing = staging.write(losing)
-    rewritten = staging.write(placed.join(losing, ["old_shard", "block"], "left_semi"), "shard")
-    untouched = placed.join(losing, ["old_shard", "block"], "left_anti")
-    return Resharded(rewritten.unionByName(untouched).drop("block"), moves)
+    rewritten = staging.write(placed.join(losing, ["old_shard", task], "left_semi"), "shard")
+    untouched = placed.join(losing, ["old_shard", task], "left_anti")
+    return Resharded(rewritten.unionByName(untouched).drop(task), moves)
 
 
 def with_slots(files: DataFrame) -> DataFrame:
     """Adds ``slot``, each row's place in its shard, without gaps from 0."""
-    blocks = files.withColumn("block", F.shiftright("row", 33))
-    counts = blocks.groupBy("shard", "block").agg(F.count("*").alias("n"))
-    ahead = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("shard", "block", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("ahead"))
-    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("row"))
-    placed = blocks.withColumn("within", within).join(counts, ["shard", "block"])
-    return placed.withColumn("slot", F.col("ahead") + F.col("within") - 1).drop("block", "within", "ahead")
+    block, place, before = free_names(files, "block", "within", "ahead")
+    blocks = files.withColumn(block, F.shiftright("row", 33))
+    counts = blocks.groupBy("shard", block).agg(F.count("*").alias("n"))
+    ahead = Window.partitionBy("shard").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("shard", block, F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias(before))
+    within = F.row_number().over(Window.partitionBy("shard", block).orderBy("row"))
+    placed = blocks.withColumn(place, within).join(counts, ["shard", block])
+    return placed.withColumn("slot", F.col(before) + F.col(place) - 1).drop(block, place, before)

@@ -1,13 +1,13 @@
 """Toxicity scores from two Kneser-Ney language models, one per class of labelled text.
 
-The models predict a word's bytes one after the other, so that an abusive word is known
-by its stem even in a form that no labelled text holds.  Both classes smooth what they
-have rarely seen with the same lower-order counts, gathered from all labelled texts.
+The models predict a word's bytes one after the other, each from the whole beginning of the
+word, so that an abusive word is known by its stem even in a form that no labelled text
+holds.  Both classes smooth what they have rarely seen with the same lower-order counts,
+gathered from all labelled texts.  Words are judged one by one: their order doesn't count.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.batches import text_slices
 from salesmart.llm.calibration import fit_logistic, probability
 from salesmart.llm.staging import Staging
 
-ORDER = 6  # bytes in the longest gram; they fit one long
+ORDER = 7  # bytes in the longest shared gram; they fit one positive long
 DISCOUNT = 0.75
-TEXT_AT_ONCE = 8_000_000  # characters of the documents that share a list of words
+FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
+CODES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
 # Digits, punctuation and control characters part words.
 PARTS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -49,10 +51,23 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner, grams, length
 
 
+def beginnings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every word and the space that ends it: hashes of the word up to it, and up to the byte before."""
+    raw = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
+    ends = np.flatnonzero(raw == 32)
+    starts = np.repeat(np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1))
+    down = np.cumprod(np.full(len(raw), pow(FACTOR, -1, 2**64), dtype=np.uint64))
+    up = np.cumprod(np.full(len(raw), FACTOR, dtype=np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(CODES[raw] * down))
+    here = (sums[1:] - sums[starts]) * up[starts]
+    before = (sums[:-1] - sums[starts]) * up[starts]
+    return here, before
+
+
 def class_counts(labelled: DataFrame) -> DataFrame:
-    """Rows (gram, ordinary, toxic) from rows (text, label): the models' raw counts."""
+    """Rows (word, ordinary, toxic) from rows (text, label): how often each class uses a word."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = (Counter(), Counter())
             for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
@@ -61,151 +76,115 @@ def class_counts(labelled: DataFrame) -> DataFrame:
             columns = [pa.array(words, pa.binary()), *(pa.array([c[w] for w in words], pa.int64()) for c in counts)]
             yield pa.RecordBatch.from_arrays(columns, ["word", "ordinary", "toxic"])
 
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            owner, grams, _ = word_grams(batch.column(0).to_pylist())
-            distinct, place = np.unique(grams, return_inverse=True)
-            sums = [np.bincount(place, batch.column(k).to_numpy()[owner], len(distinct)).astype(np.int64) for k in (1, 2)]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, [distinct, *sums])), ["gram", "ordinary", "toxic"])
-
-    both = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
-    words = labelled.select("text", F.col("label").cast("int")).mapInArrow(count_words, "word binary, ordinary long, toxic long")
-    grams = words.groupBy("word").agg(*both).mapInArrow(count_grams, "gram long, ordinary long, toxic long")
-    return grams.groupBy("gram").agg(*both)
-
-
-def with_backoff_counts(longest: DataFrame) -> DataFrame:
-    """Adds the shorter grams, which count the distinct bytes seen before them (per class and in all)."""
-    classes = ["ordinary", "toxic"]
-    size = F.ceil(F.length(F.hex("gram")) / 2).cast("int")
-    seen = longest.select("gram", *[(F.col(c) > 0).cast("long").alias(c) for c in classes])
-    kinds = (
-        seen.withColumn("kept", F.explode(F.sequence(F.lit(1), size)))
-        .withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * kept) - 1)"))
-        .groupBy("gram")
-        .agg(*[F.max(c).alias(c) for c in classes])
-    )
-    shorter = (
-        kinds.where(size > 1)
-        .withColumn("length", size)
-        .groupBy(F.expr("gram & (shiftleft(1L, 8 * (length - 1)) - 1)").alias("gram"))
-        .agg(*[F.sum(c).alias(c) for c in classes], F.count("*").alias("shared"))
-    )
-    raw = longest.withColumn("shared", F.col("ordinary") + F.col("toxic"))
-    return raw.unionByName(shorter.join(longest, "gram", "left_anti"))
-
-
-def gram_ratios(grams: DataFrame, counts: DataFrame) -> DataFrame:
-    """Rows (gram, ratio) from distinct grams: log P(last byte | those before it) if toxic, less that if ordinary."""
-    columns = ["ordinary", "toxic", "shared"]
-    contexts = counts.groupBy(F.shiftright("gram", 8).alias("history")).agg(
-        *[F.sum(c).alias(f"{c}_total") for c in columns], *[F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_followers") for c in columns]
-    )
-    length = F.ceil(F.length(F.hex("gram")) / 2).cast("int")
-    parts = grams.select(F.col("gram").alias("longest"), F.explode(F.sequence(F.lit(1), length)).alias("size"))
-    parts = parts.withColumn("gram", F.expr("longest & (shiftleft(1L, 8 * size) - 1)")).withColumn("history", F.shiftright("gram", 8))
-    known = parts.join(counts, "gram", "left").join(contexts, "history", "left").fillna(0)
-    figures = [c + kind for c in columns for kind in ("", "_total", "_followers")]
-    orders = known.groupBy("longest").agg(F.array_sort(F.collect_list(F.struct("size", *figures))).alias("orders"))
-
-    def smoothed(lower: Column, order: Column) -> Column:
-        backoff = lower["shared"]
-
-        def chance(c: str) -> Column:
-            total = order[f"{c}_total"]
-            mass = F.greatest(order[c] - F.lit(DISCOUNT), F.lit(0.0)) + F.lit(DISCOUNT) * order[f"{c}_followers"] * backoff
-            return F.when(total > 0, mass / total).otherwise(backoff).alias(c)
-
-        return F.struct(*map(chance, columns))
-
-    even = F.struct(*[F.lit(1 / 256).alias(c) for c in columns])
-    return orders.select(
-        F.col("longest").alias("gram"), F.aggregate("orders", even, smoothed, lambda last: F.ln(last["toxic"] / last["ordinary"])).alias("ratio")
-    )
-
-
-def passage_evidence(ratios: np.ndarray, passage_words: int) -> float:
-    """The highest mean log ratio of any passage of that many words; 0 for a text without words."""
-    if not len(ratios):
-        return 0.0
-    width = min(passage_words, len(ratios))
-    sums = np.concatenate([[0.0], np.cumsum(ratios)])
-    return float((sums[width:] - sums[:-width]).max() / width)
+    words = labelled.select("text", F.col("label").cast("int")).mapInArrow(count, "word binary, ordinary long, toxic long")
+    return words.groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+
 
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the wanted values in the sorted keys, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
 
-def in_bundles(docs: DataFrame) -> DataFrame:
-    """Documents as numbers of words, in bundles that share a list of words.
 
-    Rows (bundle, id, numbers, words, grams); the first of a bundle holds its words and their
-    distinct longest grams.
+def shared_chances(grams: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The chance of each gram's last byte after those before it, whatever the class.
+
+    A gram counts the distinct bytes seen before it, so that common words weigh no more than
+    rare ones; at the start of a word it counts once.
     """
+    chance = np.full(len(grams), 1 / 256)
+    for size in range(1, ORDER + 1):
+        mask = (1 << 8 * size) - 1
+        longer = np.unique(grams[length > size] & ((1 << 8 * (size + 1)) - 1)) if size < ORDER else np.empty(0, np.int64)
+        keys, kinds = np.unique(np.concatenate([longer & mask, np.unique(grams[length == size])]), return_counts=True)
+        histories, own = np.unique(keys >> 8, return_inverse=True)
+        total, followers = np.bincount(own, kinds, len(histories)), np.bincount(own, minlength=len(histories))
+        at = np.flatnonzero(length >= size)
+        place, _ = look_up(keys, grams[at] & mask)
+        here = own[place]
+        chance[at] = (kinds[place] - DISCOUNT + DISCOUNT * followers[here] * chance[at]) / total[here]
+    return chance
+
+
+class Contrast:
+    """How much likelier each byte of a word is in toxic than in ordinary text."""
+
+    def __init__(self, words: list[bytes], counts: np.ndarray):
+        """``counts`` has a row for each word: its uses in ordinary and in toxic text."""
+        if not words:
+            self.beginnings = self.histories = np.empty(0, np.uint64)
+            self.ratios = self.unseen = np.empty(0)
+            return
+        owner, grams, length = word_grams(words)
+        here, before = beginnings(words)
+        self.beginnings, first, at = np.unique(here, return_index=True, return_inverse=True)
+        used = np.column_stack([np.bincount(at, column[owner], len(first)) for column in counts.T])
+        backoff = shared_chances(grams, length)[first]
+        self.histories, own = np.unique(before[first], return_inverse=True)
+        totals = np.column_stack([np.bincount(own, column, len(self.histories)) for column in used.T])
+        followers = np.column_stack([np.bincount(own, column > 0, len(self.histories)) for column in used.T])
+        # What a class leaves to the shared counts; all of it, if it never saw the history.
+        left = np.where(totals > 0, DISCOUNT * followers / np.maximum(totals, 1), 1.0)
+        chances = np.maximum(used - DISCOUNT, 0) / np.maximum(totals[own], 1) + left[own] * backoff[:, None]
+        self.ratios, self.unseen = (np.log(both[:, 1] / both[:, 0]) for both in (chances, left))
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        """Per word, log P(word | toxic) less log P(word | ordinary)."""
+        if not words:
+            return np.zeros(0)
+        here, before = beginnings(words)
+        place, known = look_up(self.beginnings, here)
+        history, seen = look_up(self.histories, before)
+        ratios = np.zeros(len(here))
+        ratios[seen] = self.unseen[history[seen]]
+        ratios[known] = self.ratios[place[known]]
+        return np.add.reduceat(ratios, np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64) + 1)[:-1]))
+
+
+def strongest_evidence(ratios: np.ndarray, words: int) -> float:
+    """The mean log ratio of the most toxic words of a text, that many or all it has; 0 for a text without words."""
+    if not len(ratios):
+        return 0.0
+    strongest = np.partition(ratios, -words)[-words:] if len(ratios) > words else ratios
+    return float(strongest.sum() / words)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, size = [], [], 0
 
-        def bundle() -> pa.RecordBatch:
+def with_evidence(docs: DataFrame, contrast: Contrast, strongest: int) -> DataFrame:
+    """Rows (id, evidence) from rows (id, text)."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, 1)):
             places: dict[bytes, int] = {}
-            numbers = [np.array([places.setdefault(w, len(places)) for w in words_of(text)], dtype=np.int32) for text in texts]
-            words, later = list(places), [None] * (len(texts) - 1)
-            grams = np.unique(word_grams(words)[1]) if words else []
-            columns = [pa.array([uuid.uuid4().int >> 65] * len(texts), pa.int64()), pa.concat_arrays(ids), pa.array(numbers, pa.list_(pa.int32()))]
-            columns += [pa.array([words, *later], pa.list_(pa.binary())), pa.array([grams, *later], pa.list_(pa.int64()))]
-            return pa.RecordBatch.from_arrays(columns, ["bundle", "id", "numbers", "words", "grams"])
+            numbers = [np.array([places.setdefault(w, len(places)) for w in words_of(text.as_py())], dtype=np.int64) for text in batch.column(1)]
+            ratios = contrast.of(list(places))
+            found = [strongest_evidence(ratios[own], strongest) for own in numbers]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["id", "evidence"])
 
-        for batch in batches:
-            for row, text in enumerate(batch.column(1)):
-                ids.append(batch.column(0).slice(row, 1))
-                texts.append(text.as_py())
-                size += len(texts[-1] or "") + 1
-                if size > TEXT_AT_ONCE:
-                    yield bundle()
-                    ids, texts, size = [], [], 0
-        if texts:
-            yield bundle()
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(number, f"bundle long, id {id_type}, numbers array<int>, words array<binary>, grams array<long>")
-
-
-def with_evidence(docs: DataFrame, counts: DataFrame, passage_words: int, staging: Staging) -> DataFrame:
-    """Rows (id, evidence) from rows (id, text) and the models' counts."""
-    bundles = staging.write(in_bundles(docs))
-    grams = bundles.select(F.col("bundle").alias("within"), F.explode("grams").alias("gram"))
-    ratios = staging.write(gram_ratios(grams.select("gram").distinct(), counts))
-
-    def weigh(own: pa.Table, known: pa.Table) -> pa.Table:
-        words = next(words for words in own["words"].to_pylist() if words is not None)
-        weights = np.zeros(len(words))
-        if words:
-            owner, longest, _ = word_grams(words)
-            order = np.argsort(known["gram"].to_numpy())
-            place = np.searchsorted(known["gram"].to_numpy()[order], longest)
-            weights = np.bincount(owner, known["ratio"].to_numpy()[order][place], len(words))
-        found = [passage_evidence(weights[numbers.values.to_numpy()], passage_words) for numbers in own["numbers"]]
-        return pa.table({"id": own["id"], "evidence": pa.array(found, pa.float64())})
-
-    weighed = bundles.select("bundle", "id", "numbers", "words").groupBy("bundle").cogroup(grams.join(ratios, "gram").groupBy("within"))
-    return weighed.applyInArrow(weigh, f"id {docs.schema['id'].dataType.simpleString()}, evidence double")
+    return docs.mapInArrow(weigh, f"id {docs.schema['id'].dataType.simpleString()}, evidence double")
 
 
 def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     learns_from: Column | None = None,
-    passage_words: int = 5,
+    sample_documents: int = 4000,
+    strongest_words: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> DataFrame:
     """One row per document: (id_col, score from 0 to 1, predicted 0 or 1).
 
-    The evidence of a text is the highest length-normalised difference between its toxic and
-    ordinary log-likelihood over any ``passage_words`` consecutive words, so that one abusive
-    passage counts alike in a short and in a very long text.  All labelled documents that the
-    condition ``learns_from`` (over the id column) lets through are learned from: four
-    fifths of them give the models' counts, the rest the curve from evidence to score.
+    The evidence of a text is the mean difference between the toxic and the ordinary
+    log-likelihood of its ``strongest_words`` most toxic words, so that a few abusive words
+    count alike in a short and in a very long text.
+
+    The models learn from up to ``sample_documents`` labelled documents of each class, drawn
+    by a hash of the id from those that the condition ``learns_from`` (over the id column)
+    lets through; half as many others set the curve from evidence to score.  That bounds the
+    counts, which are exact and go to every task.
 
     Null, empty and wordless texts have no evidence and get the score of neutral text.
     Repeated rows get a row each.  Of an id's repeated labels the highest counts; null labels
@@ -214,11 +193,13 @@ def score_toxicity(
     staging = Staging(docs.sparkSession, "toxicity")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels if learns_from is None else labels.where(learns_from)
-    known = known.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-    fits_curve = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    counts = staging.write(class_counts(source.join(known.where(~fits_curve), "id")))
-    models = staging.write(with_backoff_counts(counts))
-    weighed = staging.write(with_evidence(source, models, passage_words, staging))
-    curve = fit_logistic(weighed.join(known.where(fits_curve), "id"))
+    known = known.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    classes = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_documents * 3 // 2) for label in (0, 1)]
+    drawn = staging.write(classes[0].unionByName(classes[1]))
+    fits_curve = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0
+    counts = class_counts(source.join(F.broadcast(drawn.where(~fits_curve)), "id")).toPandas()
+    contrast = Contrast([bytes(word) for word in counts["word"]], counts[["ordinary", "toxic"]].to_numpy())
+    weighed = staging.write(with_evidence(source, contrast, strongest_words))
+    curve = fit_logistic(weighed.join(F.broadcast(drawn.where(fits_curve)), "id"))
     scored = weighed.withColumn("score", probability(F.col("evidence"), *curve))
     return scored.select(F.col("id").alias(id_col), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -253,16 +254,62 @@ def test_classifiers_on_held_out_documents(spark):
         assert np.mean([r.predicted == truth[r.doc_id][place] for r in held_out]) > 0.95
 
 
-def test_each_gram_keeps_its_own_counts(spark):
-    # The second gram lies a multiple of 4,194,301 after the first, a size a table of counters might have.
-    gram = int.from_bytes(b" ab", "big")
-    other = next(g for k in range(10, 1000) if all((g := gram + k * 4_194_301).to_bytes(4, "big")))
-    counts = "gram long, ordinary long, toxic long"
-    ratios = []
-    for rows in ([(gram, 1, 9)], [(gram, 1, 9), (other, 5000, 0)]):
-        model = toxicity.with_backoff_counts(spark.createDataFrame(rows, counts))
-        ratios.append(toxicity.gram_ratios(spark.createDataFrame([(gram,)], "gram long"), model).first().ratio)
-    assert min(ratios) > 0
+def test_toxic_and_ordinary_chances_equal_plain_kneser_ney():
+    rng = random.Random(6)
+    counts = {("".join(rng.choices("abé", k=rng.randint(1, 9)))).encode(): (rng.randint(0, 4), rng.randint(0, 3)) for _ in range(60)}
+    counts = {word: c for word, c in counts.items() if any(c)}
+    spelled = {b" " + word + b" ": c for word, c in counts.items()}
+    windows = {text[max(0, end - 7) : end] for text in spelled for end in range(2, len(text) + 1)}
+
+    def shared(gram):
+        chance = 1 / 256
+        for size in range(1, min(7, len(gram)) + 1):
+            kinds = Counter(w[-size:] for w in {w[-size - 1 :] for w in windows if len(w) > size}) + Counter(w for w in windows if len(w) == size)
+            alike = {g: n for g, n in kinds.items() if g[:-1] == gram[-size:-1]}
+            chance = (kinds[gram[-size:]] - 0.75 + 0.75 * len(alike) * chance) / sum(alike.values())
+        return chance
+
+    def log_chance(text, label):
+        total = 0.0
+        for end in range(2, len(text) + 1):
+            after = Counter()
+            for other, c in spelled.items():
+                if other[: end - 1] == text[: end - 1] and len(other) >= end:
+                    after[other[end - 1]] += c[label]
+            after = +after
+            backoff = shared(text[:end])
+            used = after[text[end - 1]]
+            chance = (max(used - 0.75, 0) + 0.75 * len(after) * backoff) / sum(after.values()) if after else backoff
+            total += np.log(chance)
+        return total
+
+    contrast = toxicity.Contrast(list(counts), np.array(list(counts.values())))
+    expected = [log_chance(text, 1) - log_chance(text, 0) for text in spelled]
+    assert np.allclose(contrast.of(list(counts)), expected)
+    assert toxicity.Contrast([], np.zeros((0, 2))).of([b"a"]).tolist() == [0.0]
+
+
+def test_toxic_stems_are_found_in_every_language(spark):
+    # Made-up syllables stand for two languages, and made-up stems for abuse in each.
+    rng = random.Random(11)
+    syllables = {"one": "ka lo mi tu re sa".split(), "two": "ächt ung ver lich ein ßer".split()}
+    stems = {"one": "grobel", "two": "lichächtver"}
+    rows, labels, languages = [], [], {}
+    for i in range(1200):
+        own = "two" if i % 4 == 0 else "one"
+        words = ["".join(rng.choices(syllables[own], k=rng.randint(1, 3))) for _ in range(rng.choice([20, 150, 800]))]
+        toxic = i % 8 in (0, 1)
+        words = [w for w in words if not w.startswith(stems[own])]
+        for _ in range(3 * toxic):
+            words[rng.randrange(len(words))] = stems[own] + rng.choice(syllables[own])
+        rows.append((i, " ".join(words)))
+        labels.append((i, 1, int(toxic)))
+        languages[i] = own, toxic
+    scored = toxicity.score_toxicity(table(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), F.col("doc_id") % 5 != 0)
+    held_out = [(*languages[r.doc_id], r.predicted) for r in scored.collect() if r.doc_id % 5 == 0]
+    for own in syllables:
+        assert np.mean([p for lang, toxic, p in held_out if lang == own and toxic]) >= 0.8
+    assert np.mean([p for _, toxic, p in held_out if not toxic]) < 0.03
 
 
 def test_empty_tables_give_empty_results(spark, scratch):
