@@ -169,7 +169,7 @@ def score_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     learns_from: Column | None = None,
-    sample_documents: int = 4000,
+    sample_documents: int = 2000,
     strongest_words: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
