@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.fiscal import fiscal_quarter
 from salesmart.functions.money import percent_of
 from salesmart.operators import waterfall
+from salesmart.sources.cell_tables import store_by_cell
 from salesmart.sources.star import Star
 
 # --- Reference SQL: the waterfall as CTEs -------------------------------------
@@ -238,6 +239,11 @@ def net_sales(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+def net_sales_from_cell_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Net sales computed from facts stored by sales cell, which join without a shuffle."""
+    return waterfall.net_sales(store_by_cell(Star.read(spark, path)))
+
+
 def net_sales_by_market_month(spark: SparkSession, path: str) -> DataFrame:
     """Monthly gross, net invoice and net sales per market."""
     return _net_sales_by_market_month(Star.read(spark, path))

@@ -50,9 +50,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def remove_written(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote in this run and no longer needs."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    """Remove a folder that the caller wrote in this run and no longer needs.
+
+    The marker goes first, so that a removal stopped halfway never leaves a folder that looks
+    complete but lacks rows.
+    """
+    for part in (f"{path}/_SUCCESS", path):
+        written = spark._jvm.org.apache.hadoop.fs.Path(part)
+        written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
 
 
 def schema_of(df: DataFrame) -> T.StructType:
