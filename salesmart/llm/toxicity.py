@@ -183,7 +183,7 @@ def score_toxicity(
 
     The models learn from up to ``sample_documents`` labelled documents of each class, drawn
     by a hash of the id from those that the condition ``learns_from`` (over the id column)
-    lets through; half as many others set the curve from evidence to score.  That bounds the
+    lets through; a quarter as many others set the curve from evidence to score.  That bounds the
     counts, which are exact and go to every task.
 
     Null, empty and wordless texts have no evidence and get the score of neutral text.
@@ -194,9 +194,9 @@ def score_toxicity(
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = labels if learns_from is None else labels.where(learns_from)
     known = known.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-    classes = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_documents * 3 // 2) for label in (0, 1)]
+    classes = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_documents * 5 // 4) for label in (0, 1)]
     drawn = staging.write(classes[0].unionByName(classes[1]))
-    fits_curve = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(3)) == 0
+    fits_curve = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
     counts = class_counts(source.join(F.broadcast(drawn.where(~fits_curve)), "id")).toPandas()
     contrast = Contrast([bytes(word) for word in counts["word"]], counts[["ordinary", "toxic"]].to_numpy())
     weighed = staging.write(with_evidence(source, contrast, strongest_words))
