@@ -1,14 +1,15 @@
-"""Forecast reports against SQL, and estimated buyers against exact counts."""
+"""Forecast reports and the sales cube against SQL, and estimated buyers against exact counts."""
 
 from __future__ import annotations
 
 import pytest
 
 from oracle import assert_same_rows, duck_rows
-from salesmart.plans import active_customers, outlook
+from salesmart.plans import active_customers, cube, outlook
 
 CASES = {
     "revenue outlook": (outlook.revenue_outlook, outlook.REVENUE_OUTLOOK_SQL),
+    "sales cube": (cube.sales_cube, cube.SALES_CUBE_SQL),
     "production plan": (outlook.production_plan, outlook.PRODUCTION_PLAN_SQL),
     "accuracy as known": (outlook.forecast_accuracy_as_known, outlook.FORECAST_ACCURACY_AS_KNOWN_20220228_SQL),
 }
