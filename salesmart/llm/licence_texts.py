@@ -38,6 +38,7 @@ SENTENCES = {
     "isc-condition": "provided that the above copyright notice and this permission notice appear in all copies",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     "mit-condition": "The above copyright notice and this permission notice shall be included in all copies",
+    "mit-condition-next": "The above copyright notice and this permission notice (including the next paragraph) shall be included in all copies",
     "mit-notice": "Released under the MIT License",
     "mit-warranty": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND',
     "mpl-1-header": "The contents of this file are subject to the Mozilla Public License Version 1.1",
@@ -77,6 +78,7 @@ RULES = [
     ("ISC", ["isc-grant", "isc-condition"]),
     ("ISC", ["isc-grant-and", "isc-condition"]),
     ("MIT", ["mit-grant", "mit-condition", "mit-warranty"]),
+    ("MIT", ["mit-grant", "mit-condition-next", "mit-warranty"]),
     ("MIT", ["mit-notice"]),
     ("MIT-0", ["mit-grant", "mit-warranty"]),
     ("MPL-1.1", ["mpl-1-header"]),
@@ -119,6 +121,17 @@ GNU = {
     "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["1.0", "3.0"]),
 }
 
+# When the versions of the GNU licences came out, as their title lines say.
+GNU_DATES = {
+    "GPL-1.0": "February 1989",
+    "GPL-2.0": "June 1991",
+    "GPL-3.0": "29 June 2007",
+    "LGPL-2.0": "June 1991",
+    "LGPL-2.1": "February 1999",
+    "LGPL-3.0": "29 June 2007",
+    "AGPL-3.0": "19 November 2007",
+}
+
 # Creative Commons: code, and the words its full name adds to "Attribution".
 CREATIVE_COMMONS = {
     "BY": "",
@@ -150,7 +163,8 @@ for _family, (_names, _versions) in GNU.items():
         _short = _version.removesuffix(".0")
         _later = f"{_family}-{_version}-or-later"
         for _number in {_version, _short}:
-            _add(f"{_family}-{_version}", f"{_names[0]} Version {_number}, {'29 June' if _short == '3' else 'June'}")
+            if _date := GNU_DATES.get(f"{_family}-{_version}"):
+                _add(f"{_family}-{_version}", *(f"{_name} Version {_number}, {_date}" for _name in _names[:2]))
             for _name in _named:
                 _exact = [f"{_name} {v}{_number}" for v in ("", "v", "version ")]
                 _published = f"{_name} as published by the Free Software Foundation"

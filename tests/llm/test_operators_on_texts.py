@@ -177,6 +177,20 @@ def test_licences_follow_the_longest_rule(spark):
     assert [(r.doc_id, r.position, r.licence) for r in found] == [(1, 0, "MIT"), (1, 1, "CC-BY-NC-4.0")]
 
 
+def test_wordings_and_titles_of_full_texts(spark):
+    grant, condition, warranty = (licences.SENTENCES[k] for k in ("mit-grant", "mit-condition-next", "mit-warranty"))
+    texts = {
+        f"{grant} to deal in it.\n{condition} of it. {warranty}": "MIT",
+        f"{grant} to deal in it.\n{warranty}": "MIT-0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999": "LGPL-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007": "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "GPL-2.0",
+    }
+    found = licences.find_licences(table(spark, list(enumerate(texts)))).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == list(enumerate(texts.values()))
+
+
 def test_common_notices_name_their_licences(spark):
     published = "as published by the Free Software Foundation"
     notices = {
