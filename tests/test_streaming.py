@@ -15,12 +15,15 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators.alignment import aligned
 from salesmart.operators.cells import apply_changes, clean_sales
-from salesmart.sources.schema import FACT_SALES_MONTHLY, SALES_ADJUSTMENTS
+from salesmart.sources.schema import FACT_FORECAST_MONTHLY, FACT_SALES_MONTHLY, SALES_ADJUSTMENTS
 from salesmart.streaming import upsert
 from salesmart.streaming.adjustments import initialize_state, read_current, start_adjustment_stream
 from salesmart.streaming.market_quantity import read_badges, start_market_quantity
+from salesmart.streaming.pairing import read_pairs, start_pairing
 from salesmart.streaming.sales_load import load_batch, read_loaded, start_sales_load
+from salesmart.streaming.top_products import read_top_products, start_top_products
 
 UTC = dt.timezone.utc
 
@@ -179,3 +182,53 @@ def test_market_quantity_stream_counts_every_row(spark, scratch):
         ("USA", 2021): (-4, "Silver"),
         ("USA", 2022): (6 + 6 + 9, "Gold"),
     }
+
+
+FORECASTS = [
+    [(d(2021, 3), "A0001", 1, 11), (d(2021, 3), "A0002", 2, None)],
+    [(d(2021, 4), "A0003", 3, 5), (d(2021, 4), "A0002 ", 1, 7)],  # never sold; another code than the sale's
+    [(d(2021, 9), "A0003", 3, 20)],
+]
+
+
+@pytest.mark.parametrize("forecasts_lag", [0, 2])
+def test_pairs_do_not_depend_on_which_side_is_ahead(spark, scratch, forecasts_lag):
+    sold, planned, table, checkpoint = (os.path.join(scratch, p) for p in ("sales", "forecasts", "pairs", "ckpt"))
+    for source, schema in ((sold, FACT_SALES_MONTHLY), (planned, FACT_FORECAST_MONTHLY)):
+        _stage(spark, [], schema, source)
+    for step in range(len(WAVES) + forecasts_lag):
+        for rows in WAVES[step] if step < len(WAVES) else []:
+            _stage(spark, rows, FACT_SALES_MONTHLY, sold)
+        if forecasts_lag <= step < len(FORECASTS) + forecasts_lag:
+            _stage(spark, FORECASTS[step - forecasts_lag], FACT_FORECAST_MONTHLY, planned)
+        start_pairing(spark, sold, planned, table, checkpoint).awaitTermination()
+
+    forecasts = spark.createDataFrame([row for rows in FORECASTS for row in rows], FACT_FORECAST_MONTHLY)
+    want = aligned(_all_rows(spark), forecasts)
+    assert sorted(read_pairs(spark, table).collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+@pytest.mark.parametrize("changes_first", [False, True])
+def test_top_products_follow_corrections_that_lower_quantities(spark, scratch, changes_first):
+    products = spark.createDataFrame(
+        [("A0001", "PC", "Desk "), ("A0002", "PC", "desk"), ("A0003", "PC", "Lamp")],
+        "product_code string, division string, product string",
+    )
+    sold, corrected, table, checkpoint = (os.path.join(scratch, p) for p in ("sales", "changes", "table", "ckpt"))
+    sales = (sold, FACT_SALES_MONTHLY, [rows for wave in WAVES for rows in wave])
+    changes = (corrected, SALES_ADJUSTMENTS, ADJUSTMENTS)
+    for source, schema, _ in (sales, changes):
+        _stage(spark, [], schema, source)
+
+    def follow(source, schema, files):
+        for rows in files:
+            _stage(spark, rows, schema, source)
+        start_top_products(spark, sold, corrected, products, table, checkpoint).awaitTermination()
+        return {tuple(r)[:3]: tuple(r)[3:] for r in read_top_products(spark, table, ranks=1).collect()}
+
+    first, second = (changes, sales) if changes_first else (sales, changes)
+    before = follow(*first)
+    if not changes_first:
+        assert before[2021, "PC", "desk"] == (12 + 5 + 3, 1)  # the restated quantity, two more customers
+    # The restated cell is deleted by a later correction; the lamp's new cell offsets its negative one.
+    assert follow(*second) == {(2020, "PC", "desk"): (8, 1), (2021, "PC", "desk"): (5 + 3, 1), (2022, "PC", "lamp"): (11, 1)}
