@@ -22,7 +22,6 @@ from salesmart.llm import (
     toxicity,
     web_archives,
 )
-from salesmart.llm.staging import Staging
 from salesmart.session import new_work_dir
 
 SHARDS = 16
@@ -93,25 +92,14 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = new_work_dir(spark, "web-archives")
     web_archives.write_archives(_table(spark, sf_dir, "pages"), path, CAPTURED)
     page = r"<urn:page:(.*)>"
-    records = web_archives.read_archives(spark, path).select(
+    revisit = F.col("record_type") == "revisit"
+    return web_archives.read_archives(spark, path).select(
         F.regexp_extract("record_id", page, 1).try_cast("bigint").alias("page_id"),
-        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
-        web_archives.sha1_base32(F.col("payload")).alias("payload_digest"),
+        F.when(revisit, F.col("payload_bytes")).otherwise(F.octet_length("payload")).cast("bigint").alias("payload_bytes"),
+        F.when(revisit, F.col("digest")).otherwise(web_archives.sha1_base32(F.col("payload"))).alias("payload_digest"),
         "record_type",
         F.regexp_extract("refers_to", page, 1).try_cast("bigint").alias("refers_to"),
     )
-    records = Staging(spark, "web-archives").write(records)
-    full = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest")
-    )
-    revisits = records.where("refers_to is not null").join(full.dropDuplicates(["refers_to"]), "refers_to", "left")
-    revisits = revisits.withColumns(
-        {
-            "payload_bytes": F.coalesce("full_bytes", "payload_bytes"),
-            "payload_digest": F.coalesce("full_digest", "payload_digest"),
-        }
-    )
-    return records.where("refers_to is null").unionByName(revisits.select(records.columns))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,6 +31,15 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*fours), BASE32_DIGITS, BASE32_LETTERS)
 
 
+def one_line(url: Column) -> Column:
+    """The address with its white space and control characters percent-encoded."""
+    unfit = r"[\x00-\x20\x7F]"
+    encoded = F.transform(
+        F.split(url, ""), lambda c: F.when(c.rlike(unfit), F.concat(F.lit("%"), F.lpad(F.hex(F.ascii(c)), 2, "0"))).otherwise(c)
+    )
+    return F.when(url.rlike(unfit), F.array_join(encoded, "")).otherwise(url)
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
@@ -51,7 +60,7 @@ def write_archives(
     source = pages.select(
         F.col(id_col).cast("string").alias("id"),
         F.col(id_col).alias("order"),
-        F.regexp_replace(F.regexp_replace(url_col, " ", "%20"), r"[\x00-\x20\x7F]", "%0A").alias("url"),
+        one_line(F.col(url_col)).alias("url"),
         F.coalesce(html_col, F.lit("")).alias("html"),
         sha1_base32(F.coalesce(html_col, F.lit("")).cast("binary")).alias("digest"),
     )
@@ -119,6 +128,7 @@ def candidates(file, start: int, size: int) -> Iterator[dict]:
                 "record_type": fields.get("warc-type"),
                 "refers_to": fields.get("warc-refers-to"),
                 "url": fields.get("warc-target-uri"),
+                "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             }
         at = data.find(MARK, at + 1)
 
@@ -148,14 +158,15 @@ def reachable(offsets: np.ndarray, successors: np.ndarray, file_bytes: int) -> n
     return on_chain
 
 
-RECORD = "offset bigint, successor bigint, block bigint, block_bytes bigint, record_id string, record_type string, refers_to string, url string"
+RECORD = "offset bigint, successor bigint, block bigint, block_bytes bigint, record_id string, record_type string, refers_to string, url string, digest string"
 
 
 def read_archives(spark: SparkSession, path: str, part_bytes: int = 32 << 20) -> DataFrame:
-    """Rows (record_id, record_type, refers_to, url, payload) of all records under ``path``.
+    """Rows (record_id, record_type, refers_to, url, digest, payload_bytes, payload) of all records under ``path``.
 
     Archives are uncompressed and read in parts of ``part_bytes``, each by any task.  Only the
-    offsets of an archive's candidates meet in one task.  A revisit has an empty payload.
+    offsets of an archive's candidates meet in one task.  A revisit has an empty payload; its
+    ``digest`` and ``payload_bytes`` are those that its own headers state for the full one.
     """
     files = spark.read.format("binaryFile").load(path).select("path", F.col("length").alias("file_bytes")).where("file_bytes > 0")
     parts = files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("file_bytes") - 1, F.lit(part_bytes).cast("bigint"))))
@@ -179,20 +190,25 @@ def read_archives(spark: SparkSession, path: str, part_bytes: int = 32 << 20) ->
     records = marks.groupBy("path").applyInPandas(follow, schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["record_id", "record_type", "refers_to", "url"]
+        names = ["record_id", "record_type", "refers_to", "url", "digest"]
         for batch in batches:
-            file, opened, payloads, size, first = None, None, [], 0, 0
+            file, opened, payloads, sizes, size, first = None, None, [], [], 0, 0
             for row, (name, block, length) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("path", "block", "block_bytes")), strict=True)):
                 if name != opened:
                     system, local = FileSystem.from_uri(name)
                     file, opened = system.open_input_file(local), name
                 file.seek(block)
-                payloads.append(file.read(length).partition(b"\r\n\r\n")[2])
+                header, _, payload = file.read(length).partition(b"\r\n\r\n")
+                stated = _fields(header).get("content-length", "")
+                payloads.append(payload)
+                sizes.append(int(stated) if stated.isdigit() else len(payload))
                 size += length
                 if size > BATCH_BYTES or row == batch.num_rows - 1:
                     own = batch.slice(first, len(payloads))
-                    yield pa.RecordBatch.from_arrays([*(own.column(c) for c in names), pa.array(payloads, pa.binary())], [*names, "payload"])
-                    payloads, size, first = [], 0, row + 1
+                    columns = [*(own.column(c) for c in names), pa.array(sizes, pa.int64()), pa.array(payloads, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, [*names, "payload_bytes", "payload"])
+                    payloads, sizes, size, first = [], [], 0, row + 1
 
     near = records.repartition(tasks, "path", F.floor(F.col("offset") / part_bytes)).sortWithinPartitions("path", "offset")
-    return near.mapInArrow(fetch, "record_id string, record_type string, refers_to string, url string, payload binary")
+    result = "record_id string, record_type string, refers_to string, url string, digest string, payload_bytes bigint, payload binary"
+    return near.mapInArrow(fetch, result)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import zlib
@@ -19,6 +21,7 @@ from salesmart.llm import (
     neighbours,
     packing,
     quality,
+    queries,
     repeated_text,
     resharding,
     toxicity,
@@ -145,6 +148,24 @@ def test_archives_survive_marks_inside_pages(spark, scratch):
         assert bytes(record.payload) == (b"" if revisits else (html or "").encode())
 
 
+def test_archived_pages_keep_their_own_sizes_when_ids_repeat(spark, scratch):
+    # Made-up pages: two contents share an id, and both have copies.
+    pages = [(1, "a\tb \u00e9", "abc"), (1, "u", "four"), (2, "u", "abc"), (3, "u", "four"), (4, "u", None)]
+    schema = "page_id long, url string, html string"
+    spark.createDataFrame(pages, schema).write.parquet(f"{scratch}/pages.parquet")
+    found = queries.archived_pages(spark, scratch).collect()
+    expected = []
+    for page_id, _, html in pages:
+        raw = (html or "").encode()
+        digest = base64.b32encode(hashlib.sha1(raw).digest()).decode()
+        expected.append((page_id, len(raw), digest, "revisit" if page_id in (2, 3) else "response", 1 if page_id in (2, 3) else None))
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    web_archives.write_archives(spark.createDataFrame(pages, schema), f"{scratch}/w", "2024-01-01T00:00:00Z")
+    assert "a%09b%20\u00e9" in {r.url for r in web_archives.read_archives(spark, f"{scratch}/w").collect()}
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/none/pages.parquet")
+    assert queries.archived_pages(spark, f"{scratch}/none").collect() == []
+
+
 def test_neighbours_reach_high_recall(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((900, 16))
