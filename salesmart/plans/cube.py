@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.fiscal import fiscal_quarter
 from salesmart.operators import waterfall
+from salesmart.operators.dealing import tasks_for
 from salesmart.plans.revenue import WATERFALL_CTES
 from salesmart.sources.star import Star
 
@@ -30,22 +29,27 @@ HAVING count(*) > 0"""
 def sales_cube(spark: SparkSession, path: str) -> DataFrame:
     """One row for each group at each of the 27 combinations of levels; a null column stands for all its values.
 
-    Sales are first summed per customer at the lowest level, and per customer at each
-    combination, so that buyers are counted without keeping sets of them, and only these sums,
-    never the sales, are multiplied by the number of combinations.
+    Sales are first summed per customer at the lowest level.  These sums are dealt by customer
+    once, so that each customer's subtotals arise where its sums lie, and buyers are counted
+    without keeping sets of them.  Only totals per group are shuffled after that, never the
+    subtotals of single customers.
     """
-    rows = waterfall.net_sales(Star.read(spark, path), customer_columns=("region",), product_columns=("division", "category"))
+    star = Star.read(spark, path)
+    rows = waterfall.net_sales(star, customer_columns=("region",), product_columns=("division", "category"))
     rows = rows.where(F.col("net_sales").isNotNull()).withColumn("fiscal_quarter", fiscal_quarter("date"))
     sums = {"sold_quantity": "sold_quantity", "gross_sales": "gross_price_total", "net_sales": "net_sales"}
     lowest = rows.groupBy(*LEVELS, "customer_code").agg(*[F.sum(column).alias(name) for name, column in sums.items()])
-    depths = product(range(3), repeat=len(HIERARCHIES))
-    sets = [[c for hierarchy, depth in zip(HIERARCHIES, used, strict=True) for c in hierarchy[:depth]] for used in depths]
-    keys = [*LEVELS, "customer_code"]
-    per_customer = lowest.groupingSets([[F.col(c) for c in [*columns, "customer_code"]] for columns in sets], *map(F.col, keys)).agg(
-        F.grouping_id().alias("combination"), *[F.sum(name).alias(name) for name in sums]
-    )
+    per_customer = lowest.repartition(tasks_for(star.sales), "customer_code")
+    depths = []
+    for upper, lower in HIERARCHIES:
+        # How many of the hierarchy's columns a subtotal keeps; it tells "all" from a null value.
+        depth = f"{upper}_depth"
+        depths.append(depth)
+        kept = {upper: F.when(F.col(depth) > 0, F.col(upper)), lower: F.when(F.col(depth) > 1, F.col(lower))}
+        levels = per_customer.withColumn(depth, F.explode(F.array(*map(F.lit, range(3))))).withColumns(kept)
+        per_customer = levels.groupBy("customer_code", *depths, *LEVELS).agg(*[F.sum(name).alias(name) for name in sums])
     return (
-        per_customer.groupBy("combination", *LEVELS)
+        per_customer.groupBy(*depths, *LEVELS)
         .agg(*[F.sum(name).alias(name) for name in sums], F.count("*").alias("customers"))
         .select(
             *LEVELS,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from salesmart.plans import demand
+from salesmart.plans import cube, demand
 
 
 def plan_of(df) -> str:
@@ -20,3 +21,11 @@ def test_demand_features_are_drawn_from_stored_histories_without_a_shuffle(spark
     assert len(got) == 8
     assert got[1, 2] == (5.0, 0.0, 0.0, 5.0, 5.0, 2.0)
     assert got[4, 1] == (0.0, 2.0, 0.0, 2 / 3, 7 / 4, None)
+
+
+def test_cube_does_not_shuffle_the_subtotals_of_single_customers(spark, small_star):
+    plan = plan_of(cube.sales_cube(spark, small_star))
+    assert "Expand" not in plan
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert sum("_depth" in keys for keys in exchanges) == 1
+    assert not any("_depth" in keys and "customer_code" in keys for keys in exchanges)
