@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.fiscal import fiscal_year as fiscal_year_of
 from salesmart.functions.fiscal import month_index
 from salesmart.functions.money import percent_of
+from salesmart.operators.dealing import tasks_for
 from salesmart.sources.star import Star
 
 _MONTH = "(year(date) * 12 + month(date) - 1)"
@@ -172,7 +173,7 @@ def demand_pattern_classes(spark: SparkSession, path: str) -> DataFrame:
     last = sales.select(F.max(month_index("date"))).scalar()
     pair = ["product_code", "customer_code"]
     # Dealt by pair once: the monthly sums and the pair's figures both group within it.
-    months = sales.repartition(*pair).groupBy(*pair, month_index("date").alias("month")).agg(F.sum("sold_quantity").alias("units"))
+    months = sales.repartition(tasks_for(sales), *pair).groupBy(*pair, month_index("date").alias("month")).agg(F.sum("sold_quantity").alias("units"))
     figures = months.where("units > 0").groupBy(*pair).agg(
         F.count("*").cast("int").alias("demand_months"),
         ((last - F.min("month") + 1) / F.count("*")).alias("demand_interval"),

@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from salesmart.plans import cube, demand
+import pytest
+
+from salesmart.operators import dealing
+from salesmart.plans import buyers, cube, demand
+from salesmart.sources.star import Star
 
 
 def plan_of(df) -> str:
@@ -29,3 +33,11 @@ def test_cube_does_not_shuffle_the_subtotals_of_single_customers(spark, small_st
     exchanges = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
     assert sum("_depth" in keys for keys in exchanges) == 1
     assert not any("_depth" in keys and "customer_code" in keys for keys in exchanges)
+
+
+@pytest.mark.parametrize("report", [buyers.demand_pattern_classes])
+def test_larger_tables_are_dealt_to_more_tasks(spark, small_star, monkeypatch, report):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    tasks = dealing.tasks_for(Star.read(spark, small_star).sales)
+    assert tasks > 8  # the session's number of shuffle partitions
+    assert max(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan_of(report(spark, small_star))))) >= tasks
