@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fiscal import fiscal_year_of_index, month_index
 from salesmart.functions.money import percent_of
+from salesmart.operators.dealing import tasks_for
 from salesmart.plans.forecast import ALIGNED_CTE, PCT_COLUMNS_SQL
 from salesmart.plans.tables import materialize_actuals_forecast
 from salesmart.sources.schema import CELL
@@ -65,15 +66,16 @@ def forecast_error_by_horizon(spark: SparkSession, path: str) -> DataFrame:
     """
     star = Star.read(spark, path)
     last_sale = star.sales.select(F.max("date")).scalar()
+    tasks = max(tasks_for(star.sales), tasks_for(star.forecast_versions))
     versions = (
         star.forecast_versions.where(F.col("forecast_quantity").isNotNull() & (F.col("date") <= last_sale))
         .withColumn("horizon", month_index("date") - month_index("created_on"))
         .where("horizon >= 0")
-        .repartition(*CELL)
+        .repartition(tasks, *CELL)
         .groupBy(*CELL, "horizon")
         .agg(F.max_by("forecast_quantity", "created_on").alias("planned"))
     )
-    sold = star.sales.groupBy(*CELL).agg(F.sum("sold_quantity").alias("sold"))
+    sold = star.sales.repartition(tasks, *CELL).groupBy(*CELL).agg(F.sum("sold_quantity").alias("sold"))
     paired = versions.join(sold, CELL, "left").withColumn("sold", F.coalesce("sold", F.lit(0)))
     err = F.col("planned") - F.col("sold")
     totals = paired.groupBy("horizon").agg(
