@@ -107,6 +107,7 @@ def value_added(star: Star, pairing: DataFrame) -> DataFrame:
 
     A month's sales are its own actuals, the next month's "last month" and next year's "last
     year", so each stored row counts in up to three months and no grid of months is laid out.
+    Rows are dealt by product and customer before that, once instead of three times.
     """
     month = month_index("date")
     span = star.sales.select(F.struct((F.min(month) + 12).alias("first"), F.max(month).alias("last"))).scalar()
@@ -119,7 +120,8 @@ def value_added(star: Star, pairing: DataFrame) -> DataFrame:
 
     roles = F.array(counts(0, sold, planned, none, none), counts(1, none, none, sold, none), counts(12, none, none, none, sold))
     months = (
-        pairing.select("product_code", "customer_code", F.inline(roles))
+        pairing.repartition(tasks_for(pairing), "product_code", "customer_code")
+        .select("product_code", "customer_code", F.inline(roles))
         .where("sold != 0 or planned != 0 or month_before != 0 or year_before != 0")
         .where(F.col("month").between(span["first"], span["last"]))
         .groupBy("product_code", "customer_code", "month")

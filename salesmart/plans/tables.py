@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from salesmart.functions.fiscal import fiscal_year as fiscal_year_of
 from salesmart.operators.alignment import aligned
 from salesmart.operators.cells import apply_changes
+from salesmart.operators.dealing import tasks_for
 from salesmart.plans.forecast import ALIGNED_CTE
 from salesmart.plans.quality import REJECTION_REASON_SQL
 from salesmart.plans.revenue import NET_SALES_BY_MARKET_MONTH_SQL, _net_sales_by_market_month
@@ -25,6 +26,7 @@ from salesmart.session import new_work_dir
 from salesmart.sources import loaders
 from salesmart.sources.layouts import read_clustered, write_clustered
 from salesmart.sources.schema import (
+    CELL,
     FACT_GROSS_PRICE,
     FACT_PRE_INVOICE_DEDUCTIONS,
     FACT_SALES_MONTHLY,
@@ -228,9 +230,14 @@ def cluster_sales_by_keys(spark: SparkSession, path: str, out: str | None = None
 
 
 def materialize_actuals_forecast(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Store the aligned actuals-and-forecast table partitioned by fiscal year; fail if it exists."""
+    """Store the aligned actuals-and-forecast table partitioned by fiscal year; fail if it exists.
+
+    Both facts are dealt by cell to as many tasks as their rows need, which serves their sums,
+    the pairing and the write.
+    """
     star = Star.read(spark, path)
-    df = aligned(star.sales, star.forecasts)
+    tasks = max(tasks_for(star.sales), tasks_for(star.forecasts))
+    df = aligned(star.sales.repartition(tasks, *CELL), star.forecasts.repartition(tasks, *CELL))
     return _write_and_read(
         spark,
         df,

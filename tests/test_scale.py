@@ -35,7 +35,7 @@ def test_cube_does_not_shuffle_the_subtotals_of_single_customers(spark, small_st
     assert not any("_depth" in keys and "customer_code" in keys for keys in exchanges)
 
 
-@pytest.mark.parametrize("report", [buyers.demand_pattern_classes, planning.forecast_error_by_horizon])
+@pytest.mark.parametrize("report", [buyers.demand_pattern_classes, planning.forecast_error_by_horizon, planning.forecast_value_added])
 def test_larger_tables_are_dealt_to_more_tasks(spark, small_star, monkeypatch, report):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     tasks = dealing.tasks_for(Star.read(spark, small_star).sales)
