@@ -1,11 +1,10 @@
 """Pairing actual and forecast quantities while both arrive.
 
-Both facts feed one streaming aggregation keyed by the sales cell, a full outer join in
-which each side is summed.  It has no watermark: sales that arrive many months late still
-change their pair, and a cell that only one side delivers is there at once.  The state
-therefore holds one small row per cell; on large tables keep it on disk with Spark's RocksDB
-state store.  Each micro-batch adds only the pairs that it changed to the stored table, and
-the latest version of a pair counts.
+Each micro-batch adds the sums of its own rows per sales cell to the stored table, and the
+pair of a cell is the total of its sums.  So sales that arrive many months late still change
+their pair, a cell that only one side delivers is there at once, and a batch costs as much
+as its rows, however many cells the table holds.  The stored sums are the stream's whole
+state; a replayed batch replaces its own.
 """
 
 from __future__ import annotations
@@ -18,8 +17,17 @@ from salesmart.functions.fiscal import fiscal_year
 from salesmart.sources.schema import CELL, TABLES
 from salesmart.streaming.upsert import append_once
 
-QUANTITIES = ["sold_quantity", "forecast_quantity"]
-PAIR_VERSIONS = "date date, product_code string, customer_code bigint, sold_quantity bigint, forecast_quantity bigint, batch_id bigint"
+# Quantity of each side, and the column that tells whether the side has any row.
+SIDES = {"sold_quantity": "sold", "forecast_quantity": "planned"}
+PAIR_SUMS = (
+    "date date, product_code string, customer_code bigint, "
+    "sold_quantity bigint, forecast_quantity bigint, sold boolean, planned boolean, batch_id bigint"
+)
+
+
+def pair_sums(rows: DataFrame) -> DataFrame:
+    """Both sides summed per cell, from single rows or from earlier sums."""
+    return rows.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in SIDES], *[F.bool_or(c).alias(c) for c in SIDES.values()])
 
 
 def start_pairing(
@@ -32,22 +40,17 @@ def start_pairing(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start pairing the sales and forecast files that arrive under the two sources."""
-    sides = []
+    arriving = []
     for name, source, own in (
         ("fact_sales_monthly", sales_source, "sold_quantity"),
         ("fact_forecast_monthly", forecast_source, "forecast_quantity"),
     ):
-        arriving = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-        quantities = [F.col(c) if c == own else F.lit(None).cast("int").alias(c) for c in QUANTITIES]
-        sides.append(arriving.select(*CELL, *quantities, F.lit(own).alias("side")))
-    # A side without rows counts as zero, one with nothing but nulls stays null.
-    totals = [
-        F.when(F.count_if(F.col("side") == c) > 0, F.sum(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in QUANTITIES
-    ]
-    pairs = sides[0].unionByName(sides[1]).groupBy(*CELL).agg(*totals)
+        rows = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        quantities = [(F.col(c) if c == own else F.lit(None)).cast("bigint").alias(c) for c in SIDES]
+        arriving.append(rows.select(*CELL, *quantities, *[F.lit(c == own).alias(present) for c, present in SIDES.items()]))
     writer = (
-        pairs.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch_id: append_once(changed, table, batch_id))
+        arriving[0].unionByName(arriving[1])
+        .writeStream.foreachBatch(lambda batch, batch_id: append_once(pair_sums(batch), table, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -56,6 +59,7 @@ def start_pairing(
 
 def read_pairs(spark: SparkSession, table: str) -> DataFrame:
     """The current pair of every cell, with its fiscal year."""
-    versions = spark.read.schema(PAIR_VERSIONS).parquet(table)
-    latest = versions.groupBy(*CELL).agg(F.max_by(F.struct(*QUANTITIES), "batch_id").alias("pair"))
-    return latest.select("date", fiscal_year("date").alias("fiscal_year"), "product_code", "customer_code", "pair.*")
+    pairs = pair_sums(spark.read.schema(PAIR_SUMS).parquet(table))
+    # A side without rows counts as zero, one with nothing but nulls stays null.
+    quantities = [F.when(F.col(present), F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c, present in SIDES.items()]
+    return pairs.select("date", fiscal_year("date").alias("fiscal_year"), "product_code", "customer_code", *quantities)

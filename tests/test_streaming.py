@@ -237,6 +237,16 @@ def test_top_products_follow_corrections_that_lower_quantities(spark, scratch, c
         for rows in files:
             _stage(spark, rows, schema, source)
         start_top_products(spark, sold, corrected, products, table, checkpoint).awaitTermination()
+def test_pairing_keeps_no_cell_in_memory_between_batches(spark, scratch):
+    sold, planned, table, checkpoint = (os.path.join(scratch, p) for p in ("sales", "forecasts", "pairs", "ckpt"))
+    _stage(spark, WAVES[0][0], FACT_SALES_MONTHLY, sold)
+    _stage(spark, FORECASTS[0], FACT_FORECAST_MONTHLY, planned)
+    query = start_pairing(spark, sold, planned, table, checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == len(WAVES[0][0]) + len(FORECASTS[0])
+    assert not query.lastProgress["stateOperators"]
+
+
         return {tuple(r)[:3]: tuple(r)[3:] for r in read_top_products(spark, table, ranks=1).collect()}
 
     first, second = (changes, sales) if changes_first else (sales, changes)
