@@ -1,55 +1,29 @@
 """The best-selling products per division and fiscal year, while sales and corrections arrive.
 
-The state keeps the latest event of every sales cell: a loaded row or a correction.  When a
-later one arrives, the cell takes back the units that it had added and adds its new ones, so
-reloads, lowered quantities and deletions all reach the totals, and an event that is older
-than the cell's state or comes twice changes nothing.  Each micro-batch stores only the sums
-of these differences per product name; the ranks are drawn from their totals.
+The stored table holds *winning events* of sales cells: loaded rows and corrections.  Each
+micro-batch adds only the latest of its own events per cell, with the name of the product, so
+it costs as much as its rows, not as the cells that they touch.  The latest event of a cell
+counts: reloads, lowered quantities and deletions all reach the ranks, and an event that is
+older than another of its cell or comes twice changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart.functions.fiscal import fiscal_year
 from salesmart.functions.text import name_key
-from salesmart.operators.cells import base_events, change_events
+from salesmart.operators.cells import base_events, change_events, current_state, winning_events
 from salesmart.sources.schema import CELL, FACT_SALES_MONTHLY, SALES_ADJUSTMENTS
 from salesmart.streaming.upsert import append_once
 
 GROUP = ["fiscal_year", "division", "product"]
-EVENT = ["at", "kind", "id", "units"]
-CODES = ["product_code", "customer_code"]
-DIFFERENCES = "fiscal_year int, division string, product string, units bigint, cells bigint"
-NO_UNITS = -(1 << 62)  # a deleted cell or a null quantity; the lowest of tied quantities
-
-
-def summed(latest: pd.DataFrame) -> pd.DataFrame:
-    """Units, and the number of cells that have a quantity, per product name."""
-    known = latest["units"] != NO_UNITS
-    return latest.assign(units=latest["units"].where(known, 0), cells=known.astype("int64")).groupby(GROUP)[["units", "cells"]].sum()
-
-
-def replace_units(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new events of one group of cells change in its products' units and numbers of cells."""
-    before = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
-    events = pd.concat([before, *(batch[[*CODES, *GROUP, *EVENT]] for batch in batches)])
-    latest = events.sort_values(EVENT).drop_duplicates(CODES, keep="last")
-    table, stored = pa.Table.from_pandas(latest, preserve_index=False), pa.BufferOutputStream()
-    with pa.ipc.new_stream(stored, table.schema) as stream:
-        stream.write_table(table)
-    state.update((stored.getvalue().to_pybytes(),))
-    change = summed(latest)
-    if before is not None:
-        change = change.sub(summed(before), fill_value=0).astype("int64")
-    yield change[(change != 0).any(axis=1)].reset_index()
+NAMED_EVENTS = (
+    "date date, product_code string, customer_code bigint, division string, product string, "
+    "event struct<t: timestamp, kind: int, id: bigint, op: string, q: int>, batch_id bigint"
+)
 
 
 def start_top_products(
@@ -61,14 +35,8 @@ def start_top_products(
     checkpoint: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    groups_per_month: int = 64,
 ) -> StreamingQuery:
-    """Start following the sales and change files that arrive under the two sources.
-
-    The cells of a month are spread over ``groups_per_month`` groups, each with one state that
-    must fit in a task's memory (about 100 bytes a cell); only groups with new events are
-    read.  The number is fixed once a stream has started.
-    """
+    """Start following the sales and change files that arrive under the two sources."""
 
     def arriving(schema, source: str) -> DataFrame:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
@@ -77,34 +45,23 @@ def start_top_products(
         change_events(arriving(SALES_ADJUSTMENTS, change_source))
     )
     named = products.select("product_code", "division", name_key("product").alias("product"))
-    units = F.when(F.col("event.op") != "delete", F.col("event.q"))
-    cells = events.join(named, "product_code").select(
-        *CELL,
-        fiscal_year("date").alias("fiscal_year"),
-        "division",
-        "product",
-        F.unix_micros("event.t").alias("at"),
-        "event.kind",
-        F.coalesce("event.id", F.lit(-1)).alias("id"),
-        F.coalesce(units, F.lit(NO_UNITS)).cast("bigint").alias("units"),
-    )
-    grouped = cells.withColumn("group", F.pmod(F.xxhash64(*CODES), F.lit(groups_per_month)))
-    differences = grouped.groupBy("date", "group").applyInPandasWithState(
-        replace_units, DIFFERENCES, "latest binary", "update", GroupStateTimeout.NoTimeout
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*GROUP).agg(F.sum("units").alias("units"), F.sum("cells").alias("cells"))
-        append_once(sums, table, batch_id)
+        append_once(winning_events(batch).join(named, "product_code"), table, batch_id)
 
-    writer = differences.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_top_products(spark: SparkSession, table: str, ranks: int = 3) -> DataFrame:
     """Product names in the first ``ranks`` dense ranks by units per division and fiscal year, ties included."""
-    differences = spark.read.schema(f"{DIFFERENCES}, batch_id bigint").parquet(table)
-    totals = differences.groupBy(*GROUP).agg(F.sum("units").alias("total_qty"), F.sum("cells").alias("cells"))
+    events = spark.read.schema(NAMED_EVENTS).parquet(table)
+    latest_name = F.max(F.struct("batch_id", "division", "product")).alias("name")
+    names = events.groupBy("product_code").agg(latest_name).select("product_code", "name.division", "name.product")
+    sold = current_state(winning_events(events)).where("sold_quantity is not null")
+    # Units per code first: few rows are left to be named.
+    by_code = sold.groupBy(fiscal_year("date").alias("fiscal_year"), "product_code").agg(F.sum("sold_quantity").alias("units"))
+    totals = by_code.join(names, "product_code").groupBy(*GROUP).agg(F.sum("units").alias("total_qty"))
     drnk = F.dense_rank().over(Window.partitionBy("fiscal_year", "division").orderBy(F.desc("total_qty")))
-    return totals.where("cells > 0").select(*GROUP, "total_qty", drnk.alias("drnk")).where(F.col("drnk") <= ranks)
+    return totals.select(*GROUP, "total_qty", drnk.alias("drnk")).where(F.col("drnk") <= ranks)

@@ -255,3 +255,14 @@ def test_pairing_keeps_no_cell_in_memory_between_batches(spark, scratch):
         assert before[2021, "PC", "desk"] == (12 + 5 + 3, 1)  # the restated quantity, two more customers
     # The restated cell is deleted by a later correction; the lamp's new cell offsets its negative one.
     assert follow(*second) == {(2020, "PC", "desk"): (8, 1), (2021, "PC", "desk"): (5 + 3, 1), (2022, "PC", "lamp"): (11, 1)}
+
+
+def test_top_products_keep_no_cell_in_memory_between_batches(spark, scratch):
+    products = spark.createDataFrame([("A0001", "PC", "Desk")], "product_code string, division string, product string")
+    sold, corrected, table, checkpoint = (os.path.join(scratch, p) for p in ("sales", "changes", "table", "ckpt"))
+    _stage(spark, WAVES[0][0], FACT_SALES_MONTHLY, sold)
+    _stage(spark, ADJUSTMENTS[0], SALES_ADJUSTMENTS, corrected)
+    query = start_top_products(spark, sold, corrected, products, table, checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == len(WAVES[0][0]) + len(ADJUSTMENTS[0])
+    assert not query.lastProgress["stateOperators"]
