@@ -132,6 +132,22 @@ def test_replayed_batch_restores_partitions_lost_in_a_stop(spark, scratch, monke
     assert sorted(read_loaded(spark, table).collect()) == sorted(want.collect())
 
 
+def test_few_late_rows_leave_the_stored_month_in_place(spark, scratch):
+    products, customers = _dims(spark)
+    table, quarantine = os.path.join(scratch, "out"), os.path.join(scratch, "bad")
+    month = [(d(2021, 3), f"A000{p}", c, 10, t(2021, 4, 3)) for p in (1, 2, 3) for c in (1, 2, 3)]
+    late = [(d(2021, 3), "A0001", 1, 12, t(2021, 5, 20)), (d(2021, 4), "A0001", 1, 5, t(2021, 5, 20))]
+    stored = set()
+    for number, rows in enumerate((month, late)):
+        batch = spark.createDataFrame(rows, FACT_SALES_MONTHLY)
+        load_batch(batch, number, products, customers, table, quarantine, os.path.join(scratch, f"pending{number}"))
+        files = set(spark.read.parquet(table).inputFiles())
+        assert stored < files
+        stored = files
+    want, _ = clean_sales(spark.createDataFrame(month + late, FACT_SALES_MONTHLY), products, customers)
+    assert sorted(read_loaded(spark, table).collect()) == sorted(want.collect())
+
+
 ADJUSTMENTS = [
     [
         (1, d(2021, 3), "A0001", 1, "update", 20, t(2021, 6, 1)),
@@ -221,6 +237,16 @@ def test_pairs_do_not_depend_on_which_side_is_ahead(spark, scratch, forecasts_la
     assert sorted(read_pairs(spark, table).collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
+def test_pairing_keeps_no_cell_in_memory_between_batches(spark, scratch):
+    sold, planned, table, checkpoint = (os.path.join(scratch, p) for p in ("sales", "forecasts", "pairs", "ckpt"))
+    _stage(spark, WAVES[0][0], FACT_SALES_MONTHLY, sold)
+    _stage(spark, FORECASTS[0], FACT_FORECAST_MONTHLY, planned)
+    query = start_pairing(spark, sold, planned, table, checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] == len(WAVES[0][0]) + len(FORECASTS[0])
+    assert not query.lastProgress["stateOperators"]
+
+
 @pytest.mark.parametrize("changes_first", [False, True])
 def test_top_products_follow_corrections_that_lower_quantities(spark, scratch, changes_first):
     products = spark.createDataFrame(
@@ -237,16 +263,6 @@ def test_top_products_follow_corrections_that_lower_quantities(spark, scratch, c
         for rows in files:
             _stage(spark, rows, schema, source)
         start_top_products(spark, sold, corrected, products, table, checkpoint).awaitTermination()
-def test_pairing_keeps_no_cell_in_memory_between_batches(spark, scratch):
-    sold, planned, table, checkpoint = (os.path.join(scratch, p) for p in ("sales", "forecasts", "pairs", "ckpt"))
-    _stage(spark, WAVES[0][0], FACT_SALES_MONTHLY, sold)
-    _stage(spark, FORECASTS[0], FACT_FORECAST_MONTHLY, planned)
-    query = start_pairing(spark, sold, planned, table, checkpoint)
-    query.awaitTermination()
-    assert query.lastProgress["numInputRows"] == len(WAVES[0][0]) + len(FORECASTS[0])
-    assert not query.lastProgress["stateOperators"]
-
-
         return {tuple(r)[:3]: tuple(r)[3:] for r in read_top_products(spark, table, ranks=1).collect()}
 
     first, second = (changes, sales) if changes_first else (sales, changes)
