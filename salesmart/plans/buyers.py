@@ -53,7 +53,7 @@ WITH m AS (
 ), p AS (
   SELECT product_code, customer_code, CAST(count(*) AS INTEGER) AS demand_months,
          ((SELECT max(i) FROM m) - min(i) + 1)::DOUBLE / count(*) AS demand_interval,
-         var_pop(u::DOUBLE) / (avg(u::DOUBLE) * avg(u::DOUBLE)) AS cv2
+         (count(*) * sum(u * u) - sum(u) * sum(u))::DOUBLE / (sum(u) * sum(u))::DOUBLE AS cv2
   FROM m WHERE u > 0 GROUP BY 1, 2
 )
 SELECT *, CASE WHEN round(demand_interval, 6) < 1.32 THEN CASE WHEN round(cv2, 6) < 0.49 THEN 'smooth' ELSE 'erratic' END
@@ -174,10 +174,13 @@ def demand_pattern_classes(spark: SparkSession, path: str) -> DataFrame:
     pair = ["product_code", "customer_code"]
     # Dealt by pair once: the monthly sums and the pair's figures both group within it.
     months = sales.repartition(tasks_for(sales), *pair).groupBy(*pair, month_index("date").alias("month")).agg(F.sum("sold_quantity").alias("units"))
+    # Variance over squared mean from whole numbers, so that the order of the months can't change a digit.
+    units = F.col("units").cast("decimal(19,0)")
+    squared_total = F.sum(units).cast("decimal(19,0)") * F.sum(units).cast("decimal(19,0)")
     figures = months.where("units > 0").groupBy(*pair).agg(
         F.count("*").cast("int").alias("demand_months"),
         ((last - F.min("month") + 1) / F.count("*")).alias("demand_interval"),
-        (F.var_pop("units") / F.pow(F.avg("units"), 2)).alias("cv2"),
+        ((F.count("*") * F.sum(units * units) - squared_total).cast("double") / squared_total.cast("double")).alias("cv2"),
     )
     often, steady = F.round("demand_interval", 6) < 1.32, F.round("cv2", 6) < 0.49
     pattern = F.when(often & steady, "smooth").when(often, "erratic").when(steady, "intermittent").otherwise("lumpy")
