@@ -6,6 +6,7 @@ have equal anchors.  Windows whose anchor occurs only once can't repeat and go n
 The rest is suffix-sorted with the difference cover of 3: triples at two of three
 positions are sorted and named, the names' order is found in the same way, the remaining
 suffixes are merged in, and neighbours in the order are compared over the whole length.
+Stretches of text none of whose windows shares its hash with another are left out before.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.staging import Staging, free_names
 
-GRAM = 32  # bytes of an anchor's gram
+# Bytes of an anchor's gram.  Shorter ones also recur by chance, the more often the larger the corpus is.
+GRAM = 48
 FILTER_BITS = 1 << 27  # fixed size of the filter for repeated anchors; an exact step follows it
 BITMAP_BITS = 1 << 15  # bits in one of Spark's bitmaps
+HASHED_AT_ONCE = 1 << 14  # bytes of text: enough to spread the cost of a call, few enough for the processor's cache
 MOST_STARTS = 128  # windows in one stretch of text
 SORTED_AT_ONCE = 1 << 20  # bytes in one suffix array; names then fit three to a long
 TASK_BYTES = 4 << 20  # of text to sort in one task
@@ -38,20 +41,37 @@ def slide(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return choose(values[: len(values) - (width - done)], values[width - done :]) if done < width else values
 
 
-def gram_hashes(raw: np.ndarray) -> np.ndarray:
-    """A 63-bit hash of every ``GRAM`` consecutive bytes, from hashes of halves."""
+def gram_hashes(raw: np.ndarray, size: int = GRAM) -> np.ndarray:
+    """A 63-bit hash above 0 of every ``size`` consecutive bytes, from hashes of two parts, which may overlap."""
     hashes, width = (raw.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
-    while width < GRAM:
-        hashes = (hashes[:-width] ^ (hashes[:-width] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[width:]
-        width *= 2
+    while width < size:
+        step = min(width, size - width)
+        hashes = (hashes[:-step] ^ (hashes[:-step] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + hashes[step:]
+        width += step
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
-    return (hashes ^ (hashes >> np.uint64(29))) >> np.uint64(1)
+    return np.maximum((hashes ^ (hashes >> np.uint64(29))) >> np.uint64(1), np.uint64(1))
 
 
-def anchors_of(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of every window, and the hash of every gram."""
-    grams = gram_hashes(raw)
-    return slide(np.minimum, grams, length - GRAM + 1), grams
+def text_blocks(texts: pa.Array, length: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Blocks of consecutive texts as bytes, each with the number of its first text; blocks under ``length`` are left out."""
+    first, block, size = 0, [], 0
+    for row, text in enumerate(texts):
+        block.append((text.as_py() or "").encode())
+        size += len(block[-1])
+        if size >= HASHED_AT_ONCE or row == len(texts) - 1:
+            if size >= length:
+                yield first, block
+            first, block, size = row + 1, [], 0
+
+
+def anchors_of(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every window of the texts strung together (0 if it lies in several), and the hash of every gram."""
+    grams = gram_hashes(np.frombuffer(b"".join(texts), dtype=np.uint8))
+    anchors = slide(np.minimum, grams, length - GRAM + 1)
+    sizes = np.array(list(map(len, texts)))
+    ends = np.repeat(np.cumsum(sizes), sizes)[: len(anchors)]
+    anchors[np.arange(length, length + len(anchors)) > ends] = 0
+    return anchors, grams
 
 
 def anchor_grams(anchors: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -121,6 +141,17 @@ def repeated_starts(stretches: list[bytes], length: int) -> list[np.ndarray]:
     return [part - begin for part, begin in zip(np.split(again, np.searchsorted(again, begins[1:])), begins, strict=True)]
 
 
+def may_repeat(stretches: list[bytes], length: int) -> np.ndarray:
+    """For each stretch, whether one of its windows has the same hash as another window of the stretches."""
+    sizes = np.array(list(map(len, stretches)))
+    counts = sizes - length + 1
+    firsts = np.cumsum(counts) - counts
+    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - firsts, counts)
+    hashes = gram_hashes(np.frombuffer(b"".join(stretches), dtype=np.uint8), length)[starts]
+    _, numbers, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.maximum.reduceat(times[numbers], firsts) > 1
+
+
 def runs(starts: np.ndarray) -> np.ndarray:
     """First and last of every run of consecutive numbers, as pairs."""
     if not len(starts):
@@ -168,18 +199,18 @@ def _stretches(source: DataFrame, bitmap: np.ndarray, length: int) -> DataFrame:
         bits = shared.value
         for batch in batches:
             rows, starts, anchors, parts, periodic = [], [], [], [], []
-            for row, text in enumerate(batch.column(2)):
-                raw = (text.as_py() or "").encode()
-                if len(raw) < length:
-                    continue
-                own, grams = anchors_of(np.frombuffer(raw, dtype=np.uint8), length)
+            for first_row, texts in text_blocks(batch.column(2), length):
+                raw = b"".join(texts)
+                own, grams = anchors_of(texts, length)
                 opens = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                kept = may_hold(bits, own[opens].astype(np.int64))
+                kept = (own[opens] > 0) & may_hold(bits, own[opens].astype(np.int64))
                 ends = np.append(opens[1:], len(own))
-                for first, end in zip(opens[kept].tolist(), ends[kept].tolist(), strict=True):
+                begins = np.cumsum([0, *map(len, texts)])
+                places = np.searchsorted(begins, opens[kept], side="right") - 1
+                for place, begin, first, end in zip(places.tolist(), begins[places].tolist(), opens[kept].tolist(), ends[kept].tolist(), strict=True):
                     for at in range(first, end, MOST_STARTS):
-                        rows.append(row)
-                        starts.append(at)
+                        rows.append(first_row + place)
+                        starts.append(at - begin)
                         anchors.append(int(own[first]))
                         last = min(end, at + MOST_STARTS)
                         parts.append(raw[at : last + length - 1])
@@ -197,6 +228,9 @@ def _sorted_shares(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
     """Suffix-sorts stretches that come ordered by anchor, a share of whole anchors at a time."""
 
     def sort_share(share: pd.DataFrame) -> pd.DataFrame:
+        share = share[may_repeat(share["bytes"].tolist(), length)]
+        if share.empty:
+            return share[["one", "two"]].assign(spans=pd.Series(dtype=object))
         share = share.sort_values(["id", "tie", "start"], na_position="first")
         found = repeated_starts(share["bytes"].tolist(), length)
         spans = [runs(starts).ravel() for starts in found]
@@ -227,10 +261,8 @@ def repeated_spans(docs: DataFrame, length: int, staging: Staging) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, dtype=np.uint64)]
-            for text in batch.column(0):
-                raw = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
-                if len(raw) >= length:
-                    found.append(anchor_grams(*anchors_of(raw, length)))
+            for _, texts in text_blocks(batch.column(0), length):
+                found.append(anchor_grams(*anchors_of(texts, length)))
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], ["anchor", "n"])
 

@@ -71,6 +71,25 @@ def test_repeated_text_equals_brute_force(spark, monkeypatch, most):
     assert all((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == expected[r.doc_id] for r in cut)
 
 
+def test_phrases_that_recur_by_chance_are_not_sorted(spark, monkeypatch):
+    sorted_texts = []
+    write = repeated_text.Staging.write
+
+    def count_and_write(staging, df, *partition_by):
+        staged = write(staging, df, *partition_by)
+        if "kinds" in staged.columns:
+            sorted_texts.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(repeated_text.Staging, "write", count_and_write)
+    rng = random.Random(5)
+    around = [" ".join(rng.choices(WORDS, k=40)) for _ in range(40)]
+    phrase = "a turn of phrase that is 40 bytes long, "
+    rows = [(i, f"{before}{i}{phrase}{i}{after}") for i, (before, after) in enumerate(zip(around[::2], around[1::2], strict=True))]
+    assert repeated_text.remove_repeated_text(table(spark, rows)).where("n_removed > 0").isEmpty()
+    assert sorted_texts == [0]
+
+
 def test_suffix_ranks_order_all_suffixes():
     rng = np.random.default_rng(0)
     for size in (1, 2, 7, 50, 2000):
