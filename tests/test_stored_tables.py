@@ -63,6 +63,20 @@ def test_correction_leaves_other_files_untouched(spark, small_star, scratch):
     assert len(table.unused_files()) == len(replaced)
 
 
+def test_change_computes_its_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).mapInArrow(count, "id bigint")
+    table = FileTable(spark, f"{scratch}/numbers", rows.schema)
+    table.change(rows, order_by=["id"])
+    assert table.read().count() == computed.value == 1000
+
+
 def test_erase_customer(spark, small_star, scratch):
     assert_same_rows(erase_customer(spark, small_star), small_star, ERASE_CUSTOMER_10000002_SQL)
     store_by_customer(Star.read(spark, small_star), scratch)
