@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.batches import text_slices
 from salesmart.llm.staging import Staging
 from salesmart.llm.tokens import ID, word_encoder
 
@@ -75,10 +77,9 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_json)
-        for batch in batches:
+        for batch in chain.from_iterable(text_slices(batch, 1) for batch in batches):
             rows, pieces, starts, lengths, sums, ids = [], [], [], [], [], []
-            texts = (text.as_py() for text in batch.column(1))
-            for row, encoded in enumerate(encoder.encode(texts)):
+            for row, encoded in enumerate(encoder.encode(batch.column(1))):
                 encoded += ending
                 for piece, at in enumerate(range(0, len(encoded), piece_bytes)):
                     part = encoded[at : at + piece_bytes]

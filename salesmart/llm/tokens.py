@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from salesmart.llm.batches import split_words, values
+
 WORDS_KEPT = 1_000_000
 WORDS_AT_ONCE = 256
-TEXT_AT_ONCE = 2_000_000
-# Letters before this one compose and lower-case alike everywhere, but for the dotted capital I.
-LAST_LATIN, DOTTED_I = "\u0250", "\u0130"
+# Latin letters that compose and lower-case alike everywhere, which leaves out the dotted capital I, and marks behind them.
+LETTERS_AND_MARKS = (
+    "^(?P<letters>[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)" + f"(?P<marks>[{re.escape(punctuation)}]*)$"
+)
 ID = np.dtype("<u4")
 
 
@@ -29,10 +37,12 @@ class WordEncoder(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        parted = self._plain("ab") + self._plain("cd")
-        if self._plain("Ab \n cD") != parted:
+        parted = [*self._plain("ab"), *self._plain("cd")]
+        if self._plain("Ab \n cD").tolist() != parted:
             raise ValueError("the tokenizer must ignore case and split texts at white space")
-        self.special = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        if any(self._plain(f"ab{mark}").tolist() != [*self._plain("ab"), *self._plain(mark)] for mark in punctuation):
+            raise ValueError("the tokenizer must part words from the marks behind them")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         bare = json.loads(tokenizer_json) | {"normalizer": None, "added_tokens": [], "post_processor": None}
         bare["pre_tokenizer"] = {
             "type": "Sequence",
@@ -49,72 +59,55 @@ class WordEncoder(dict):
             raise ValueError("the tokenizer must mark the ends of words")
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
-    def _plain(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _plain(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID)
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; null counts as empty."""
-        group: list[str] = []
-        size = 0
-        for text in texts:
-            group.append(text or "")
-            size += len(group[-1])
-            if size > TEXT_AT_ONCE:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        lowered = [text.encode().lower() for text in texts]
-        split = list(map(bytes.split, lowered))
-        words = set().union(*split)
+        bounds, words, numbers = split_words(texts)
+        encoded = self._encode_words(words)
+        ids = np.frombuffer(b"".join(encoded), dtype=ID)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
+        # Where each word's ids begin among those of the distinct words, and in the texts.
+        own, ends = (np.cumsum(sizes) - sizes)[numbers], np.append(0, np.cumsum(sizes[numbers]))
+        strung = ids[np.repeat(own - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+        special = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            special |= pc.match_substring(pc.fill_null(texts, ""), token, ignore_case=True).to_numpy(zero_copy_only=False)
+        for row, (start, end) in enumerate(pairwise(ends[bounds].tolist())):
+            yield self._plain(texts[row].as_py()).tobytes() if special[row] else strung[start:end].tobytes()
+
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        """The ids of distinct words: those of their letters and of the marks behind, or of the whole."""
         if len(self) > WORDS_KEPT:
             self.clear()
-        self._learn(words.difference(self))
-        for text, low, own in zip(texts, lowered, split, strict=True):
-            if any(token in low for token in self.special):
-                yield np.array(self._plain(text), dtype=ID).tobytes()
-            else:
-                yield b"".join(map(self.__getitem__, own))
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Adds the ids of new words, most of them by the tokenizer's bare merge rules.
-
-        Plain Latin letters in lower case pass the tokenizer's clean-up unchanged and form
-        one word each, so many of them are merged in one call.
+        parts = pc.extract_regex(words, LETTERS_AND_MARKS)
+        letters, marks = parts.field("letters"), parts.field("marks")
+        plain = parts.is_valid()
+        self._learn_letters([stem for stem in values(letters.filter(plain).unique()) if stem not in self])
+        others = pa.concat_arrays([words.filter(pc.invert(plain)), marks.filter(plain).unique()])
+        self._learn([word for word in values(others) if word not in self])
+        stems, ends = values(pc.if_else(plain, letters, words)), values(pc.if_else(plain, marks, ""))
+        return [self[stem] + self[end] if end else self[stem] for stem, end in zip(stems, ends, strict=True)]
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Adds the ids of words of plain Latin letters by the tokenizer's bare merge rules.
+
+        In lower case they pass the tokenizer's clean-up unchanged and form one word each, so
+        many of them are merged in one call.
         """
-        letters, others, built = set(), set(), []
-        for word in words:
-            text = word.decode()
-            stem = text if text.isalpha() else text[:-1]
-            if not stem.isalpha() or max(stem) >= LAST_LATIN or DOTTED_I in stem:
-                others.add(word)
-                continue
-            mark = b"" if stem is text else word[-1:]
-            if mark and text[-1] not in ".,!?;:":
-                others.add(word)
-                continue
-            stem = stem.lower()
-            letters.add(stem)
-            if mark:
-                others.add(mark)
-            if mark or stem != text:
-                built.append((word, stem.encode(), mark))
-        pending = list(letters)
-        groups = [pending[start : start + WORDS_AT_ONCE] for start in range(0, len(pending), WORDS_AT_ONCE)]
-        merged = self.merges.encode_batch_fast([" ".join(group) for group in groups], add_special_tokens=False)
+        groups = [words[start : start + WORDS_AT_ONCE] for start in range(0, len(words), WORDS_AT_ONCE)]
+        merged = self.merges.encode_batch_fast([" ".join(group).lower() for group in groups], add_special_tokens=False)
         for group, encoding in zip(groups, merged, strict=True):
             ids = np.array(encoding.ids, dtype=ID)
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * ID.itemsize).tolist()
             raw = ids.tobytes()
-            for text, start, end in zip(group, [0, *ends], ends, strict=False):
-                self[text.encode()] = raw[start:end]
-        rest = list(others)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
-        for word, encoding in zip(rest, encoded, strict=True):
+            self.update(zip(group, [raw[start:end] for start, end in pairwise([0, *ends])], strict=True))
+
+    def _learn(self, words: list[str]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        for word, encoding in zip(words, encoded, strict=True):
             self[word] = np.array(encoding.ids, dtype=ID).tobytes()
-        for word, stem, mark in built:
-            self[word] = self[stem] + self[mark] if mark else self[stem]
 
 
 @lru_cache(maxsize=1)

@@ -8,8 +8,10 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from salesmart.llm import (
     queries,
     repeated_text,
     resharding,
+    tokens,
     toxicity,
     web_archives,
 )
@@ -147,6 +150,17 @@ def test_packing_keeps_all_tokens(spark):
         assert [offset for offset, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_words_are_learned_without_the_marks_behind_them():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = tokens.word_encoder(Path(path).read_text(encoding="utf-8"))
+    encoder.clear()
+    marks = [".", "...", ").", '!"', "***", "'", ",&&"]
+    texts = [f" {word}{mark} Night" for word in ("river", "École", "stone") for mark in marks] + [None, "€. x\u0301. it's"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert len(encoder.keys() - {""}) == 4 + len(marks) + 3
+
+
 def test_prepared_corpus_holds_its_token_ids(spark):
     pieces = corpus_pipeline.pack(spark, table(spark, [(1, "lorem ipsum"), (2, None)]), "").collect()
     assert {p.doc_id for p in pieces} == {1, 2}
