@@ -37,6 +37,6 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return bounds, words.dictionary.filter(pa.array(filled)), numbers
 
 
-def values(column: pa.Array) -> list:
+def to_list(column: pa.Array) -> list:
     """The column as a list, by way of numpy, which is much faster for many short strings."""
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -10,20 +10,20 @@ lattice spells out mostly what is new or rare.
 from __future__ import annotations
 
 import json
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.batches import split_words, text_slices, to_list
 from salesmart.llm.staging import Staging
 
 BASE_COUNT = 0.1  # what the base model adds to every count
-WORDS_AT_ONCE = 1_000_000  # words that a task counts before it hands them on
 END = b" "  # stands for the end of a word
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that byte-level vocabularies write as themselves
 
@@ -122,32 +122,17 @@ class Arcs:
         return np.column_stack([np.bincount(self.piece, column, len(scores)) for column in share.T])
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Runs of anything but white space; only A to Z become lower-case."""
-    return text.encode().lower().split() if text else []
-
-
 def count_words(docs: DataFrame, groups: int) -> DataFrame:
     """Rows (word, counts) from rows (text, group): counts per group; texts of no group add words, but no counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, size = [Counter() for _ in range(groups + 1)], 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for group, words in enumerate(counts):
-                columns = [pa.array(words.keys(), pa.binary()), pa.array([group] * len(words), pa.int32()), pa.array(words.values(), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "group", "times"])
-                words.clear()
-
-        for batch in batches:
-            for text, group in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                words = words_of(text.as_py())
-                counts[group].update(words)
-                size += len(words)
-                if size > WORDS_AT_ONCE:
-                    yield from counted()
-                    size = 0
-        yield from counted()
+        for batch in chain.from_iterable(text_slices(batch, 0) for batch in batches):
+            bounds, words, numbers = split_words(batch.column(0))
+            group = np.repeat(batch.column(1).to_numpy(), np.diff(bounds))
+            times = np.bincount(numbers * (groups + 1) + group)
+            found = np.flatnonzero(times)
+            columns = [words.cast(pa.binary()).take(pa.array(found // (groups + 1))), pa.array(found % (groups + 1), pa.int32()), pa.array(times[found])]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "group", "times"])
 
     rows = docs.select("text", F.coalesce("group", F.lit(groups)).alias("group")).mapInArrow(count, "word binary, group int, times long")
     per_group = [F.sum(F.when(F.col("group") == g, F.col("times")).otherwise(0)).alias(f"c{g}") for g in range(groups)]
@@ -172,9 +157,11 @@ def fit_scores(words: DataFrame, pieces: list[bytes], groups: int, rounds: int)
         def use(batches: Iterator[pa.RecordBatch], scores: np.ndarray = scores) -> Iterator[pa.RecordBatch]:
             used = np.zeros_like(scores)
             for batch in batches:
-                if batch.num_rows:
-                    seen = (count_matrix(batch.column(1), groups) > 0).astype(float)
-                    used += lattice.arcs(batch.column(0).to_pylist()).expected(scores, seen)
+                seen = count_matrix(batch.column(1), groups) > 0
+                # Most words occur in a single group, so each group takes only its own.
+                for group in np.flatnonzero(seen.any(axis=0)):
+                    own = to_list(batch.column(0).filter(pa.array(seen[:, group])))
+                    used[:, group] += lattice.arcs(own).expected(scores[:, [group]], np.ones((len(own), 1)))[:, 0]
             at = np.flatnonzero(used.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, used[at].T)], ["piece", *sums])
 
@@ -200,12 +187,12 @@ def with_values(words: DataFrame, pieces: list[bytes], scores: np.ndarray, corpu
                 continue
             counts = count_matrix(batch.column(1), groups)
             seen = counts.sum(axis=1)
-            arcs = lattice.arcs(batch.column(0).to_pylist())
+            arcs = lattice.arcs(to_list(batch.column(0)))
             spelled = arcs.forward(scores)[arcs.ends] + np.log((corpus.discounts * corpus.kinds + 1) / (corpus.totals + 1))
             with np.errstate(divide="ignore"):
                 chances = np.logaddexp(np.log(np.maximum(counts - corpus.discounts, 0) / (corpus.totals + 1)), spelled)
-            values = np.column_stack([seen > 0, corpus.base_score(seen), chances])
-            lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, groups + 2, dtype=np.int32), values.ravel())
+            table = np.column_stack([seen > 0, corpus.base_score(seen), chances])
+            lists = pa.ListArray.from_arrays(np.arange(0, table.size + 1, groups + 2, dtype=np.int32), table.ravel())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(seen), lists], ["word", "count", "values"])
 
     return words.mapInArrow(weigh, "word binary, count long, values array<double>")
@@ -253,21 +240,23 @@ def most_frequent(words: DataFrame, most: int) -> DataFrame:
     return words.where(level >= cut) if cut else words.limit(0)
 
 
-def with_common_words(docs: DataFrame, common: dict[bytes, int], values: np.ndarray) -> DataFrame:
-    """Rows (id, learned, words, sums, rare) from rows (id, text, learned): common words' values summed, other words listed."""
-    values = np.vstack([values, np.zeros(values.shape[1])])
+def with_common_words(docs: DataFrame, common: pa.Array, scores: np.ndarray) -> DataFrame:
+    """Rows (id, learned, words, sums, rare) from rows (id, text, learned): common words' scores summed, other words listed."""
+    scores = np.vstack([scores, np.zeros(scores.shape[1])])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, sums, rare = [], [], []
-            for text in batch.column(1):
-                words = words_of(text.as_py())
-                at = np.fromiter(map(common.get, words, repeat(-1)), np.int64, len(words))
-                sizes.append(len(words))
-                sums.append(values[at].sum(axis=0).tolist())
-                rare.append([words[n] for n in np.flatnonzero(at < 0)])
-            columns = [pa.array(sizes, pa.int64()), pa.array(sums, pa.list_(pa.float64())), pa.array(rare, pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["id", "learned", "words", "sums", "rare"])
+        for batch in chain.from_iterable(text_slices(batch, 1) for batch in batches):
+            bounds, words, numbers = split_words(batch.column(1))
+            words = words.cast(pa.binary())
+            at = pc.fill_null(pc.index_in(words, value_set=common), -1).to_numpy()
+            sizes = np.diff(bounds)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            sums = np.column_stack([np.bincount(text, column[at][numbers], len(sizes)) for column in scores.T])
+            others = at[numbers] < 0
+            rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(others))[bounds], pa.int32()), words.take(pa.array(numbers[others])))
+            lists = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
+            columns = [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), lists, rare]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "learned", "words", "sums", "rare"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(look_up, f"id {id_type}, learned boolean, words long, sums array<double>, rare array<binary>")
@@ -311,9 +300,8 @@ def score_likelihood(
     pieces = vocabulary_pieces(Path(tokenizer_path).read_text(encoding="utf-8"))
     valued = staging.write(with_values(words, pieces, fit_scores(words, pieces, groups, rounds), corpus))
     common = most_frequent(valued, common_words).toPandas()
-    places = {bytes(word): n for n, word in enumerate(common["word"])}
-    values = np.array(common["values"].tolist()).reshape(-1, groups + 2)
-    looked_up = with_common_words(source.select("id", "text", "learned"), places, values)
+    scores = np.array(common["values"].tolist()).reshape(-1, groups + 2)
+    looked_up = with_common_words(source.select("id", "text", "learned"), pa.array(map(bytes, common["word"]), pa.binary()), scores)
     texts = staging.write(looked_up.withColumn("row", F.monotonically_increasing_id()))
     rare = texts.select("row", F.explode("rare").alias("word")).join(valued, "word").groupBy("row")
     rare = rare.agg(*[F.sum(F.col("values")[n]).alias(f"rare{n}") for n in range(groups + 2)])

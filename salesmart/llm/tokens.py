@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from salesmart.llm.batches import split_words, values
+from salesmart.llm.batches import split_words, to_list
 
 WORDS_KEPT = 1_000_000
 WORDS_AT_ONCE = 256
@@ -84,10 +84,10 @@ class WordEncoder(dict):
         parts = pc.extract_regex(words, LETTERS_AND_MARKS)
         letters, marks = parts.field("letters"), parts.field("marks")
         plain = parts.is_valid()
-        self._learn_letters([stem for stem in values(letters.filter(plain).unique()) if stem not in self])
+        self._learn_letters([stem for stem in to_list(letters.filter(plain).unique()) if stem not in self])
         others = pa.concat_arrays([words.filter(pc.invert(plain)), marks.filter(plain).unique()])
-        self._learn([word for word in values(others) if word not in self])
-        stems, ends = values(pc.if_else(plain, letters, words)), values(pc.if_else(plain, marks, ""))
+        self._learn([word for word in to_list(others) if word not in self])
+        stems, ends = to_list(pc.if_else(plain, letters, words)), to_list(pc.if_else(plain, marks, ""))
         return [self[stem] + self[end] if end else self[stem] for stem, end in zip(stems, ends, strict=True)]
 
     def _learn_letters(self, words: list[str]) -> None:

@@ -7,13 +7,14 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.llm import filter_audit, likelihood, source_divergence
+from salesmart.llm import batches, filter_audit, likelihood, source_divergence
 
 DOCS = "doc_id long, text string, lang string, source string, part string, word string, count int, id string, failed int"
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -117,6 +118,14 @@ def test_source_divergence_equals_brute_force(spark):
     assert set(found) == expected
 
 
+def test_words_of_many_texts_equal_those_of_each():
+    texts = [None, "", " a  B\ta\n", "\x0bb\x0ca\r", "\u00c9\u00a0x \x1c", "  ", "b"]
+    bounds, words, numbers = batches.split_words(pa.array(["left out", *texts])[1:])
+    found = [[words[n].as_py().encode() for n in numbers[start:end]] for start, end in pairwise(bounds)]
+    assert found == [(text or "").encode().lower().split() for text in texts]
+    assert len(set(words.to_pylist())) == len(words) == len(set(numbers))
+
+
 def segmentations(word):
     if not word:
         yield []
