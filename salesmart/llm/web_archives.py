@@ -1,6 +1,7 @@
 """WARC archives: one record per page, read back by checking the chain of record boundaries.
 
-The start of a record can also stand inside a page's text.  Tasks that read parts of an
+Every record is compressed by itself, so that it can be read without those before it.  The
+start of a record can also stand inside another one, by chance or in a page's text.  Tasks that read parts of an
 archive therefore take every such mark for a candidate and note where its record would
 end.  Following these links from the start of the file, by pointer jumping, reaches exactly
 the true records.
@@ -8,19 +9,24 @@ the true records.
 
 from __future__ import annotations
 
+import gzip
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MARK = b"WARC/1.1\r\n"
+MARK, MEMBER = b"WARC/1.1\r\n", b"\x1f\x8b\x08"  # how records and compressed records begin
 LINE, BLANK = "\r\n", "\r\n\r\n"
 LONGEST_HEADER = 1 << 20
 BATCH_BYTES = 16 << 20
+CHUNK_BYTES = 1 << 14
 BASE32_DIGITS, BASE32_LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -49,7 +55,7 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
 ) -> None:
-    """Writes one record per row into WARC files under ``path``, captured at ``date``.
+    """Writes one record per row into compressed WARC files under the new folder ``path``, captured at ``date``.
 
     Of pages with equal content of at least ``least_revisit_bytes``, the one with the smallest
     id is stored in full as a response; the others are revisits that refer to it.  Rows that
@@ -93,8 +99,35 @@ def write_archives(
         field("Content-Length", F.octet_length(block).cast("string")),
         F.lit(LINE),
     ]
-    records = joined.select(F.concat(*header, block).alias("value"))
-    records.write.option("lineSep", BLANK).text(path)
+    write_members(joined.select(F.concat(*header, block, F.lit(BLANK)).cast("binary").alias("record")), path)
+
+
+def write_members(records: DataFrame, path: str) -> None:
+    """Writes each record as a gzip member of its own, one file per task.
+
+    A file gets its name once it is complete; readers skip names that begin with an underscore.
+    """
+    spark = records.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(hadoop_path):
+        raise FileExistsError(f"{path} exists already")
+    store.mkdirs(hadoop_path)
+    full_path = store.makeQualified(hadoop_path).toString()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(full_path)
+        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+        unfinished, written = f"{folder}/_{uuid.uuid4().hex}-{name}", 0
+        with system.open_output_stream(unfinished, compression=None) as file:
+            for batch in batches:
+                for record in batch.column(0):
+                    file.write(gzip.compress(record.as_py(), compresslevel=6, mtime=0))
+                written += batch.num_rows
+        system.move(unfinished, f"{folder}/{name}")
+        yield pa.RecordBatch.from_arrays([pa.array([written])], ["written"])
+
+    records.mapInArrow(write, "written long").agg(F.sum("written")).collect()
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -102,6 +135,22 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
+def _described(fields: dict[str, str]) -> dict[str, str | None]:
+    return {
+        "record_id": fields.get("warc-record-id"),
+        "record_type": fields.get("warc-type"),
+        "refers_to": fields.get("warc-refers-to"),
+        "url": fields.get("warc-target-uri"),
+        "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+    }
+
+
+def _block(member: bytes) -> bytes:
+    """The block of a compressed record."""
+    header, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
+    return rest[: int(_fields(header[len(MARK) :])["content-length"])]
+
+
 def candidates(file, start: int, size: int) -> Iterator[dict]:
     """Every mark that begins in the given part of a file, with the place where its record would end."""
     file.seek(start)
@@ -119,20 +168,37 @@ def candidates(file, start: int, size: int) -> Iterator[dict]:
         if fields.get("content-length", "").isdigit():
             block = start + at + end + 4
             length = int(fields["content-length"])
-            yield {
-                "offset": start + at,
-                "successor": block + length + 4,
-                "block": block,
-                "block_bytes": length,
-                "record_id": fields.get("warc-record-id"),
-                "record_type": fields.get("warc-type"),
-                "refers_to": fields.get("warc-refers-to"),
-                "url": fields.get("warc-target-uri"),
-                "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
-            }
+            yield {"offset": start + at, "successor": block + length + 4, "block": block, "block_bytes": length, **_described(fields)}
         at = data.find(MARK, at + 1)
 
 
+def compressed_candidates(file, start: int, size: int) -> Iterator[dict]:
+    """Every gzip member that begins in the given part of a file and holds a record; the whole member is its block."""
+    file.seek(start)
+    data = file.read(size + len(MEMBER) - 1)
+    at = data.find(MEMBER)
+    while at >= 0:
+        stream, text, place = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", at
+        try:
+            while not stream.eof:
+                chunk = data[place : place + CHUNK_BYTES] or file.read_at(CHUNK_BYTES, start + place)
+                if not chunk:
+                    break
+                found = stream.decompress(chunk)
+                text += found if len(text) < LONGEST_HEADER else b""
+                place += len(chunk)
+                if not MARK.startswith(text[: len(MARK)]):
+                    break
+        except zlib.error:  # the mark stood there by chance
+            text = b""
+        header, blank, _ = text.partition(b"\r\n\r\n")
+        if stream.eof and blank and header.startswith(MARK):
+            length = place - len(stream.unused_data) - at
+            fields = _fields(header[len(MARK) :])
+            yield {"offset": start + at, "successor": start + at + length, "block": start + at, "block_bytes": length, **_described(fields)}
+        at = data.find(MEMBER, at + 1)
+
+
 def reachable(offsets: np.ndarray, successors: np.ndarray, file_bytes: int) -> np.ndarray:
     """Which candidates, sorted by offset, a chain from the start of the file passes.
 
@@ -164,7 +230,8 @@ RECORD = "offset bigint, successor bigint, block bigint, block_bytes bigint, rec
 def read_archives(spark: SparkSession, path: str, part_bytes: int = 32 << 20) -> DataFrame:
     """Rows (record_id, record_type, refers_to, url, digest, payload_bytes, payload) of all records under ``path``.
 
-    Archives are uncompressed and read in parts of ``part_bytes``, each by any task.  Only the
+    Archives are read in parts of ``part_bytes``, each by any task.  In files whose names end
+    with ``.gz`` every record is a gzip member, other files are uncompressed.  Only the
     offsets of an archive's candidates meet in one task.  A revisit has an empty payload; its
     ``digest`` and ``payload_bytes`` are those that its own headers state for the full one.
     """
@@ -176,8 +243,9 @@ def read_archives(spark: SparkSession, path: str, part_bytes: int = 32 << 20) ->
         for batch in batches:
             for part in batch.itertuples():
                 system, name = FileSystem.from_uri(part.path)
+                find = compressed_candidates if name.endswith(".gz") else candidates
                 with system.open_input_file(name) as file:
-                    found = pd.DataFrame(list(candidates(file, part.start, part_bytes)))
+                    found = pd.DataFrame(list(find(file, part.start, part_bytes)))
                 if len(found):
                     yield found.assign(path=part.path, file_bytes=part.file_bytes)
 
@@ -193,16 +261,17 @@ def read_archives(spark: SparkSession, path: str, part_bytes: int = 32 << 20) ->
         names = ["record_id", "record_type", "refers_to", "url", "digest"]
         for batch in batches:
             file, opened, payloads, sizes, size, first = None, None, [], [], 0, 0
-            for row, (name, block, length) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("path", "block", "block_bytes")), strict=True)):
+            for row, (name, start, length) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("path", "block", "block_bytes")), strict=True)):
                 if name != opened:
                     system, local = FileSystem.from_uri(name)
                     file, opened = system.open_input_file(local), name
-                file.seek(block)
-                header, _, payload = file.read(length).partition(b"\r\n\r\n")
+                file.seek(start)
+                block = _block(file.read(length)) if name.endswith(".gz") else file.read(length)
+                header, _, payload = block.partition(b"\r\n\r\n")
                 stated = _fields(header).get("content-length", "")
                 payloads.append(payload)
                 sizes.append(int(stated) if stated.isdigit() else len(payload))
-                size += length
+                size += len(block)
                 if size > BATCH_BYTES or row == batch.num_rows - 1:
                     own = batch.slice(first, len(payloads))
                     columns = [*(own.column(c) for c in names), pa.array(sizes, pa.int64()), pa.array(payloads, pa.binary())]

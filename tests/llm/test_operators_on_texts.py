@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import random
@@ -181,6 +182,26 @@ def test_archives_survive_marks_inside_pages(spark, scratch):
         assert bytes(record.payload) == (b"" if revisits else (html or "").encode())
 
 
+def test_archives_hold_each_record_compressed_by_itself(spark, scratch):
+    # Made-up pages; one hardly compresses.
+    noise = random.Random(4).randbytes(3000).hex()
+    rows = [(n, "u", f"<p>{n}</p>" + "lorem ipsum " * 500) for n in range(20)] + [(20, "u", noise), (21, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    web_archives.write_archives(pages, f"{scratch}/w", "2024-01-01T00:00:00Z")
+    files = sorted(Path(f"{scratch}/w").glob("*.warc.gz"))
+    assert sum(file.stat().st_size for file in files) < 20_000
+    plain = Path(f"{scratch}/plain")
+    plain.mkdir()
+    for file in files:
+        (plain / file.stem).write_bytes(gzip.decompress(file.read_bytes()))
+    for folder in (f"{scratch}/w", str(plain)):
+        found = web_archives.read_archives(spark, folder, part_bytes=5000).collect()
+        assert {r.record_id: bytes(r.payload) for r in found} == {f"<urn:page:{n}>": (html or "").encode() for n, _, html in rows}
+        assert len(found) == len(rows)
+    with pytest.raises(FileExistsError):
+        web_archives.write_archives(pages, f"{scratch}/w", "2024-01-01T00:00:00Z")
+
+
 def test_archived_pages_keep_their_own_sizes_when_ids_repeat(spark, scratch):
     # Made-up pages: two contents share an id, and both have copies.
     pages = [(1, "a\tb \u00e9", "abc"), (1, "u", "four"), (2, "u", "abc"), (3, "u", "four"), (4, "u", None)]
