stream_actuals_forecast: deal stored sums by cell before pairing them

Symptom: Reading the pairs spills to disk once memory is short: 349 MB for 12.8 million sales and forecast rows with default partition sizes, 6 cores and 1 GB of memory.
Evidence: The event log puts 180 MB of it in the sums taken before the shuffle, which merge hardly any rows, and 169 MB in the sums after it, whose partitions are sized by compressed bytes and not by cells.
Fix: The stored sums are first dealt by cell to a number of tasks that grows with their rows, and only then added up.
Effect: at 1 GB of input CPU 2106 -> 1813 s, shuffle 6.17 -> 6.99 GB, spill 0.79 -> 0.00 GB, read 5.14 -> 5.16 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 8784 -> 8252 s, shuffle 37.34 -> 42.63 GB, spill 8.09 -> 3.67 GB, read 32.77 -> 32.68 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 1980 -> 1980 MB; with hot keys, at 1 GB of input CPU 1863 -> 1581 s, shuffle 5.76 -> 6.40 GB, spill 0.55 -> 0.00 GB, read 4.99 -> 4.96 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 881 -> 705 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.fiscal import fiscal_year
+from salesmart.operators.dealing import tasks_for
 from salesmart.sources.schema import CELL, TABLES
 from salesmart.streaming.upsert import append_once
 
@@ -58,8 +59,14 @@ def start_pairing(
 
 
 def read_pairs(spark: SparkSession, table: str) -> DataFrame:
-    """The current pair of every cell, with its fiscal year."""
-    pairs = pair_sums(spark.read.schema(PAIR_SUMS).parquet(table))
+    """The current pair of every cell, with its fiscal year.
+
+    The stored sums hold a cell once per batch at most, so summing them before they are dealt
+    would fill memory and merge hardly any.  They are dealt by cell to as many tasks as their
+    number asks for, which bounds the cells that a task holds.
+    """
+    stored = spark.read.schema(PAIR_SUMS).parquet(table)
+    pairs = pair_sums(stored.repartition(tasks_for(stored), *CELL))
     # A side without rows counts as zero, one with nothing but nulls stays null.
     quantities = [F.when(F.col(present), F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c, present in SIDES.items()]
     return pairs.select("date", fiscal_year("date").alias("fiscal_year"), "product_code", "customer_code", *quantities)

@@ -10,6 +10,8 @@ import pytest
 from salesmart.operators import dealing
 from salesmart.plans import buyers, cube, demand, planning
 from salesmart.sources.star import Star
+from salesmart.streaming import pairing
+from salesmart.streaming.upsert import append_once
 
 
 def plan_of(df) -> str:
@@ -41,3 +43,21 @@ def test_larger_tables_are_dealt_to_more_tasks(spark, small_star, monkeypatch, r
     tasks = dealing.tasks_for(Star.read(spark, small_star).sales)
     assert tasks > 8  # the session's number of shuffle partitions
     assert max(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan_of(report(spark, small_star))))) >= tasks
+
+
+def test_stored_sums_are_dealt_by_cell_before_they_are_paired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 10)
+    march = dt.date(2021, 3, 1)
+    sold = [(march, f"A{n}", n, n, None, True, None) for n in range(100)]
+    odd = [(None, None, None, 1, None, True, None), (march, "A7", 7, None, None, True, None), (march, "A8", 8, None, None, None, True)]
+    table = str(tmp_path / "pairs")
+    for batch_id, rows in enumerate([sold, odd, odd[:1]]):
+        append_once(spark.createDataFrame(rows, pairing.PAIR_SUMS.removesuffix(", batch_id bigint")), table, batch_id)
+
+    pairs = pairing.read_pairs(spark, table)
+    plan = plan_of(pairs)
+    assert int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)[1]) > 103 // 10
+    assert "Aggregate" not in plan.partition("Exchange")[2]  # no task sums a whole stored file
+    got = {r.product_code: (r.fiscal_year, r.sold_quantity, r.forecast_quantity) for r in pairs.collect()}
+    assert len(got) == 101
+    assert (got[None], got["A7"], got["A8"]) == ((None, 2, 0), (2021, 7, 0), (2021, 8, None))
