sales_cube: join sales to their rates before naming the levels

Symptom: The cube shuffles 750 MB for 0.10 GB of tables with 6.1 million sales.
Evidence: 278 MB of it are sales on their way to the post-invoice rates, each row already carrying region, market, division and category.
Fix: Priced sales meet these rates first and get the names afterwards; both tables are dealt by sales cell to a number of tasks that grows with their rows. Other reports keep their order of joins.
Effect: at 1 GB of input CPU 1338 -> 1498 s, shuffle 8.29 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 513 -> 671 MB; at 6 GB of input CPU 8720 -> 7927 s, shuffle 67.87 -> 40.90 GB, spill 1.33 -> 0.83 GB, read 3.63 -> 3.63 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 906 -> 1217 MB; with hot keys, at 1 GB of input CPU 1251 -> 1287 s, shuffle 7.04 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 496 -> 671 MB.

@@ -30,6 +30,7 @@ from salesmart.functions.money import (
     gross_total,
     less_rate,
 )
+from salesmart.sources.schema import CELL
 from salesmart.sources.star import Star
 
 
@@ -124,18 +125,23 @@ def pre_invoice_view(
     fiscal_year: int | None = None,
     customer_columns: tuple[str, ...] = (),
     product_columns: tuple[str, ...] = (),
+    post_rates: DataFrame | None = None,
+    cell_tasks: int | None = None,
 ) -> DataFrame:
     """Priced sales with market, product details and the customer's pre-invoice rate.
 
     ``customer_columns`` and ``product_columns`` carry further dimension
     attributes (say ``region`` or ``division``) to the end of each row, so reports
-    that group by them need no second dimension join.
+    that group by them need no second dimension join.  ``post_rates`` (one row per sales
+    cell) are joined to the priced sales before these attributes, in ``cell_tasks`` tasks.
     """
     customers = star.customers.select("customer_code", "market", *customer_columns)
     products = star.products.select("product_code", "product", "variant", *product_columns)
+    priced = gross_sales(star, fiscal_year)
+    if post_rates is not None:
+        priced = priced.repartition(cell_tasks, *CELL).join(post_rates.repartition(cell_tasks, *CELL), CELL, "inner")
     joined = (
-        gross_sales(star, fiscal_year)
-        .join(customers, "customer_code", "inner")
+        priced.join(customers, "customer_code", "inner")
         .join(products, "product_code", "inner")
         .join(_pre_invoice(star, fiscal_year), ["customer_code", "fiscal_year"], "inner")
     )
@@ -153,6 +159,7 @@ def pre_invoice_view(
         "pre_invoice_discount_pct",
         *customer_columns,
         *product_columns,
+        *([c for c in post_rates.columns if c not in CELL] if post_rates is not None else []),
     )
 
 
@@ -164,16 +171,26 @@ def net_invoice_sales(star: Star, fiscal_year: int | None = None, **extra) -> Da
 
 
 def post_invoice_view(
-    star: Star, fiscal_year: int | None = None, keep_rates: bool = False, **extra
+    star: Star,
+    fiscal_year: int | None = None,
+    keep_rates: bool = False,
+    cell_tasks: int | None = None,
+    **extra,
 ) -> DataFrame:
     """Net invoice sales joined to the month's post-invoice rates of the same cell.
 
     With ``keep_rates`` the two post-invoice rates (``discounts_pct`` and
     ``other_deductions_pct``) are appended to every row as well as their sum.
+
+    ``cell_tasks`` deals sales and rates to that many tasks and joins them before the dimension
+    attributes, so that sales are shuffled without these.  It suits reports over all sales; one
+    that keeps few customers or products does better to drop the others before this join.
     """
-    joined = net_invoice_sales(star, fiscal_year, **extra).join(
-        _post_invoice(star, fiscal_year, keep_rates), ["date", "product_code", "customer_code"], "inner"
-    )
+    rates = _post_invoice(star, fiscal_year, keep_rates)
+    if cell_tasks:
+        joined = net_invoice_sales(star, fiscal_year, post_rates=rates, cell_tasks=cell_tasks, **extra)
+    else:
+        joined = net_invoice_sales(star, fiscal_year, **extra).join(rates, CELL, "inner")
     return joined.select(
         "date",
         "fiscal_year",
@@ -198,7 +215,7 @@ def net_sales(star: Star, fiscal_year: int | None = None, **extra) -> DataFrame:
 
     Keyword arguments ``customer_columns`` / ``product_columns`` append further
     dimension attributes to every row; ``keep_rates`` appends the two
-    post-invoice rates.
+    post-invoice rates; ``cell_tasks`` is that of :func:`post_invoice_view`.
     """
     return post_invoice_view(star, fiscal_year, **extra).withColumn(
         "net_sales", less_rate("net_invoice_sales", "post_invoice_discount", NET_SALES)

@@ -29,17 +29,19 @@ HAVING count(*) > 0"""
 def sales_cube(spark: SparkSession, path: str) -> DataFrame:
     """One row for each group at each of the 27 combinations of levels; a null column stands for all its values.
 
-    Sales are first summed per customer at the lowest level.  These sums are dealt by customer
+    Sales meet their rates before they get the names of levels, which would widen the largest
+    shuffle.  They are then summed per customer at the lowest level.  These sums are dealt by customer
     once, so that each customer's subtotals arise where its sums lie, and buyers are counted
     without keeping sets of them.  Only totals per group are shuffled after that, never the
     subtotals of single customers.
     """
     star = Star.read(spark, path)
-    rows = waterfall.net_sales(star, customer_columns=("region",), product_columns=("division", "category"))
+    tasks = max(tasks_for(star.sales), tasks_for(star.post_invoice))
+    rows = waterfall.net_sales(star, customer_columns=("region",), product_columns=("division", "category"), cell_tasks=tasks)
     rows = rows.where(F.col("net_sales").isNotNull()).withColumn("fiscal_quarter", fiscal_quarter("date"))
     sums = {"sold_quantity": "sold_quantity", "gross_sales": "gross_price_total", "net_sales": "net_sales"}
     lowest = rows.groupBy(*LEVELS, "customer_code").agg(*[F.sum(column).alias(name) for name, column in sums.items()])
-    per_customer = lowest.repartition(tasks_for(star.sales), "customer_code")
+    per_customer = lowest.repartition(tasks, "customer_code")
     depths = []
     for upper, lower in HIERARCHIES:
         # How many of the hierarchy's columns a subtotal keeps; it tells "all" from a null value.
