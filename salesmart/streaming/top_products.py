@@ -57,8 +57,10 @@ def start_top_products(
 def read_top_products(spark: SparkSession, table: str, ranks: int = 3) -> DataFrame:
     """Product names in the first ``ranks`` dense ranks by units per division and fiscal year, ties included."""
     events = spark.read.schema(NAMED_EVENTS).parquet(table)
+    # A maximum of numbers needs no sort of all events; one of structs with texts does, so it comes second.
+    named = events.groupBy("product_code", "division", "product").agg(F.max("batch_id").alias("batch_id"))
     latest_name = F.max(F.struct("batch_id", "division", "product")).alias("name")
-    names = events.groupBy("product_code").agg(latest_name).select("product_code", "name.division", "name.product")
+    names = named.groupBy("product_code").agg(latest_name).select("product_code", "name.division", "name.product")
     sold = current_state(winning_events(events)).where("sold_quantity is not null")
     # Units per code first: few rows are left to be named.
     by_code = sold.groupBy(fiscal_year("date").alias("fiscal_year"), "product_code").agg(F.sum("sold_quantity").alias("units"))

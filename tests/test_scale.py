@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import dealing, waterfall
 from salesmart.plans import buyers, cube, demand, planning
 from salesmart.sources.star import Star
-from salesmart.streaming import pairing
+from salesmart.streaming import pairing, top_products
 from salesmart.streaming.upsert import append_once
 
 
@@ -86,3 +86,23 @@ def test_stored_sums_are_dealt_by_cell_before_they_are_paired(spark, tmp_path, m
     got = {r.product_code: (r.fiscal_year, r.sold_quantity, r.forecast_quantity) for r in pairs.collect()}
     assert len(got) == 101
     assert (got[None], got["A7"], got["A8"]) == ((None, 2, 0), (2021, 7, 0), (2021, 8, None))
+
+
+def test_names_of_products_are_found_without_sorting_all_events(spark, tmp_path):
+    march, loaded = dt.date(2021, 3, 1), dt.datetime(2021, 4, 3, tzinfo=dt.timezone.utc)
+
+    def event(code, customer, division, name, units, op="base"):
+        return march, code, customer, division, name, (loaded, 0, None, op, units)
+
+    batches = [
+        [event("A1", 1, "PC", "zebra", 5), event("A2", 1, None, "lamp", 4), event("A3", 1, "PC", None, 3), event(None, 1, "PC", "desk", 9)],
+        [event("A1", 2, "PC", "apple", 6), event("A1", 2, "PC", "apple", 6), event("A4", 1, "PC", "chair", None), event("A2", 2, None, "lamp", 8, "delete")],
+    ]
+    table = str(tmp_path / "events")
+    for batch_id, rows in enumerate(batches):
+        append_once(spark.createDataFrame(rows, top_products.NAMED_EVENTS.removesuffix(", batch_id bigint")), table, batch_id)
+
+    ranked = top_products.read_top_products(spark, table)
+    assert re.search(r"HashAggregate\(keys=\[product_code#\d+, division#\d+, product#\d+\], functions=\[partial_max\(batch_id", plan_of(ranked))
+    # The renamed product counts under its latest name, though the earlier one is greater.
+    assert {tuple(row) for row in ranked.collect()} == {(2021, "PC", "apple", 11, 1), (2021, "PC", None, 3, 2), (2021, None, "lamp", 4, 1)}
